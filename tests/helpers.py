@@ -27,9 +27,11 @@ def canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) + 0.0
+        if abs(v) < 1e-9:
+            return 0.0
+        return v + 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6) + 0.0
+        return float(v) + 0.0
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -58,13 +60,29 @@ def rows_of_sql(con, sql, cols):
     return [tuple(canon(row[i]) for i in idx) for row in data]
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.5g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, sql, root, ordered=False):
     con = duck(root)
     cols, got = rows_of_spark(df)
     want = rows_of_sql(con, sql, cols)
     if not ordered:
-        got = sorted(got, key=repr)
-        want = sorted(want, key=repr)
+        got = sorted(got, key=lambda r: repr(_coarse(r)))
+        want = sorted(want, key=lambda r: repr(_coarse(r)))
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"\n got  {dict(zip(cols, g))}\n want {dict(zip(cols, w))}"
+        assert _close(g, w), f"\n got  {dict(zip(cols, g))}\n want {dict(zip(cols, w))}"
