@@ -136,11 +136,12 @@ def random_fourier(vec_array: Column, width: int, components: int = 64, gamma: f
 def svm_classify_job(spark: SparkSession, root: str, cost: float = 1.0, kernel: str = "rbf") -> DataFrame:
     train, test = labelled_sets(Tables(spark, root))
     width = len(FEATURE_NAMES)
-    if kernel == "rbf":
-        feats = lambda df: df.withColumn("_k", array_to_vector(random_fourier(F.col("features"), width)))
-        col = "_k"
-    else:
-        feats, col = (lambda df: df), "vec"
+    col = "_k" if kernel == "rbf" else "vec"
+
+    def feats(df):
+        if kernel == "rbf":
+            return df.withColumn("_k", array_to_vector(random_fourier(F.col("features"), width)))
+        return df
     n = max(train.count(), 1)
     svc = LinearSVC(featuresCol=col, labelCol="label", regParam=1.0 / (cost * n), maxIter=200)
     model = svc.fit(feats(train))

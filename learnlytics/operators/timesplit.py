@@ -34,7 +34,10 @@ def split_ranges(course: DataFrame, method: str = "quarters_accum") -> DataFrame
     n = PARTS[method]
     d = (F.col("enddate") - F.col("startdate")).cast("double")
     r = c.select("course_id", "startdate", "enddate", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("range_index"))
-    cut = lambda k: F.col("startdate") + F.floor(d / n * k).cast("long")
+
+    def cut(k):
+        return F.col("startdate") + F.floor(d / n * k).cast("long")
+
     end = F.when(F.col("range_index") == n - 1, F.col("enddate")).otherwise(cut(F.col("range_index") + 1))
     start = F.col("startdate") if method.endswith("_accum") else cut(F.col("range_index"))
     return r.select("course_id", F.col("range_index").cast("int"), start.cast("long").alias("range_start"),
