@@ -58,3 +58,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "learnlytics", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Iterative estimators pass over their input many times; without this each pass would redo
+    the whole plan (log scan, joins, aggregates). A checkpoint is reliable storage, so a lost
+    executor does not force the plan to rerun either.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

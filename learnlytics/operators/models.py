@@ -21,7 +21,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from learnlytics.config import REPORT_AS_OF, new_run_dir
+from learnlytics.config import REPORT_AS_OF, materialize, new_run_dir
 from learnlytics.operators.indicators import FEATURE_NAMES, feature_matrix
 from learnlytics.operators.ordering import with_positions
 from learnlytics.operators.stats import median_and_mode, pearson
@@ -35,9 +35,9 @@ def labelled_sets(t: Tables, as_of: int = REPORT_AS_OF):
     """Feature rows of finished courses (training) and of the others (to predict)."""
     fm = feature_matrix(t).withColumn("vec", array_to_vector("features"))
     ends = t.course.select(F.col("id").alias("course_id"), "enddate")
-    fm = fm.join(ends, "course_id")
     done = (F.col("enddate") > 0) & (F.col("enddate") <= as_of)
-    return fm.filter(done).drop("enddate"), fm.filter(~done).drop("enddate")
+    fm = materialize(fm.join(ends, "course_id").withColumn("_done", done).drop("enddate"))
+    return fm.filter("_done").drop("_done"), fm.filter("NOT _done").drop("_done")
 
 
 def holdout(train: DataFrame, share: float = 0.3, seed: int = 7):
@@ -83,7 +83,6 @@ def evaluate_model(spark: SparkSession, t: Tables, iterations: int = 10, share:
                    max_deviation: float = 0.02, as_of: int = REPORT_AS_OF) -> DataFrame:
     """Repeated hold-out accuracy of the at-risk model: mean, deviation and an instability flag."""
     train, _ = labelled_sets(t, as_of)
-    train = train.checkpoint(eager=True)
     scores = []
     for i in range(iterations):
         tr, te = holdout(train, share, seed=i)
@@ -142,9 +141,10 @@ def svm_classify_job(spark: SparkSession, root: str, cost: float = 1.0, kernel:
         if kernel == "rbf":
             return df.withColumn("_k", array_to_vector(random_fourier(F.col("features"), width)))
         return df
-    n = max(train.count(), 1)
-    svc = LinearSVC(featuresCol=col, labelCol="label", regParam=1.0 / (cost * n), maxIter=200)
-    model = svc.fit(feats(train))
+    mapped = materialize(feats(train))
+    n = max(mapped.count(), 1)
+    svc = LinearSVC(featuresCol=col, labelCol="label", regParam=1.0 / (cost * n), maxIter=100)
+    model = svc.fit(mapped)
     return _binary_predictions(model, feats(test))
 
 
@@ -184,7 +184,7 @@ def feature_union(df: DataFrame, pipelines=None) -> DataFrame:
 
 
 def feature_union_job(spark: SparkSession, root: str) -> DataFrame:
-    fm = feature_matrix(Tables(spark, root)).withColumn("vec", array_to_vector("features"))
+    fm = materialize(feature_matrix(Tables(spark, root)).withColumn("vec", array_to_vector("features")))
     return feature_union(fm).select(*KEYS, vector_to_array("_union").alias("features"))
 
 
@@ -412,7 +412,7 @@ def kmeans_clusters(df: DataFrame, k: int = 3, init: str = "k-means++", seed: in
 
 
 def kmeans_students_job(spark: SparkSession, root: str, k: int = 3, init: str = "k-means++", seed: int = 1) -> DataFrame:
-    fm = feature_matrix(Tables(spark, root)).withColumn("vec", array_to_vector("features"))
+    fm = materialize(feature_matrix(Tables(spark, root)).withColumn("vec", array_to_vector("features")))
     return kmeans_clusters(fm, k, init, seed)
 
 
@@ -474,5 +474,5 @@ def pca_projection(df: DataFrame, n_features: int | None = None, total_variance:
 
 
 def pca_features_job(spark: SparkSession, root: str, n_features: int | None = None, total_variance: float = 0.9) -> DataFrame:
-    fm = feature_matrix(Tables(spark, root)).withColumn("vec", array_to_vector("features"))
+    fm = materialize(feature_matrix(Tables(spark, root)).withColumn("vec", array_to_vector("features")))
     return pca_projection(fm, n_features, total_variance)
