@@ -232,7 +232,20 @@ def regression_metrics_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- neighbours on a grid
 
-def _distance(a: Column, b: Column, metric: str = "euclidean", p: float = 3.0) -> Column:
+def _distance(a: Column, b: Column, metric: str = "euclidean", p: float = 3.0, width: int | None = None) -> Column:
+    """Distance of two equal-length arrays; unrolled into plain arithmetic when ``width`` is known."""
+    if width is not None:
+        diffs = [a.getItem(j) - b.getItem(j) for j in range(width)]
+        if metric in ("euclidean", "squared"):
+            sq = sum((d * d for d in diffs[1:]), diffs[0] * diffs[0])
+            return F.sqrt(sq) if metric == "euclidean" else sq
+        if metric == "manhattan":
+            return sum((F.abs(d) for d in diffs[1:]), F.abs(diffs[0]))
+        if metric == "chebyshev":
+            return F.greatest(*[F.abs(d) for d in diffs]) if width > 1 else F.abs(diffs[0])
+        if metric == "minkowski":
+            return F.pow(sum((F.pow(F.abs(d), p) for d in diffs[1:]), F.pow(F.abs(diffs[0]), p)), 1.0 / p)
+        raise ValueError(metric)
     d = F.zip_with(a, b, lambda x, y: x - y)
     if metric == "euclidean":
         return F.sqrt(F.aggregate(d, F.lit(0.0), lambda acc, v: acc + v * v))
@@ -259,27 +272,33 @@ def _neighbour_keys(dims: int, reach: int):
 
 
 def radius_pairs(left: DataFrame, right: DataFrame, vec: str, radius: float, metric: str = "euclidean",
-                 dims: int = 3, strict: bool = False) -> DataFrame:
-    """Pairs ``(l_*, r_*)`` with distance within ``radius``, found through grid cells.
+                 dims: int = 6, strict: bool = False) -> DataFrame:
+    """Pairs ``(l_*, r_*)`` with distance within ``radius``, found through grid cells. Exact.
 
     Any of the supported metrics is at least the largest coordinate difference, so two rows
-    within the radius always sit in the same or adjacent cells of side ``radius``.
+    within the radius always sit in the same or adjacent cells of side ``radius`` on the first
+    ``dims`` coordinates. Adjacent non-empty cells are paired first, on the distinct cells only,
+    so the 3^dims neighbour offsets are expanded per cell rather than per row; rows then meet
+    only rows of adjacent cells.
     """
     size = math.sqrt(radius) if metric == "squared" else radius
     size = size if size > 0 else 1e-9
     first = left.select(vec).first()
-    dims = max(1, min(dims, len(first[0]) if first is not None else 1))
+    width = len(first[0]) if first is not None else None
+    dims = max(1, min(dims, width or 1))
     lc = left.select(*[F.col(c).alias(f"l_{c}") for c in left.columns])
     rc = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns])
     lv, rv = F.col(f"l_{vec}"), F.col(f"r_{vec}")
-    lkeys = _cells(lv, dims, size)
+    lc = lc.withColumn("_lcell", F.array(*_cells(lv, dims, size)))
+    rc = rc.withColumn("_rcell", F.array(*_cells(rv, dims, size)))
     offs = F.array(*[F.array(*[F.lit(x) for x in o]) for o in _neighbour_keys(dims, 1)])
-    lc = lc.select("*", F.explode(offs).alias("_off"))
-    lc = lc.withColumn("_cell", F.array(*[lkeys[j] + F.col("_off").getItem(j) for j in range(dims)])).drop("_off")
-    rc = rc.withColumn("_cell", F.array(*_cells(rv, dims, size)))
-    j = lc.join(rc, "_cell").drop("_cell")
+    near = (lc.select("_lcell").distinct().select("_lcell", F.explode(offs).alias("_off"))
+            .select("_lcell", F.array(*[F.col("_lcell").getItem(j) + F.col("_off").getItem(j)
+                                        for j in range(dims)]).alias("_rcell"))
+            .join(rc.select("_rcell").distinct(), "_rcell"))
+    j = lc.join(near, "_lcell").join(rc, "_rcell").drop("_lcell", "_rcell")
     size_check = F.when(F.size(lv) != F.size(rv), F.raise_error(F.lit("vectors of unequal length")))
-    dist = _distance(lv, rv, metric)
+    dist = _distance(lv, rv, metric, width=width)
     j = j.withColumn("distance", F.coalesce(size_check.cast("double"), dist))
     return j.filter(F.col("distance") < radius) if strict else j.filter(F.col("distance") <= radius)
 
@@ -420,30 +439,35 @@ def dbscan(df: DataFrame, eps: float = 0.5, min_samples: int = 3, max_rounds: in
     """Density clusters numbered by their first core point in sample order; noise left out.
 
     Identical vectors are one weighted point; neighbours (strictly within ``eps``) are found on
-    the grid; core points are linked by iterated min-label propagation, checkpointed each round.
+    the grid once and stored. Core points are linked by min-label propagation with pointer
+    jumping (each point also takes its label's label), so components settle in a number of
+    rounds that grows with the log of their diameter; every round is checkpointed.
     """
     rows = with_positions(df.select(*KEYS, "features"), KEYS, name="_order")
     pts = rows.groupBy("features").agg(F.count("*").alias("_w"), F.min("_order").alias("_first"))
-    pts = pts.withColumn("_pid", F.col("_first")).checkpoint(eager=True)
-    pairs = radius_pairs(pts, pts, "features", eps, "euclidean", dims=3, strict=True)
+    pts = materialize(pts.withColumn("_pid", F.col("_first")))
+    pairs = materialize(radius_pairs(pts, pts, "features", eps, "euclidean", strict=True)
+                        .select("l__pid", "r__pid", "r__w"))
     deg = pairs.groupBy("l__pid").agg(F.sum("r__w").alias("_deg"))
-    core = deg.filter(F.col("_deg") >= min_samples).select(F.col("l__pid").alias("_pid"))
-    core = core.checkpoint(eager=True)
-    edges = (pairs.join(core.withColumnRenamed("_pid", "l__pid"), "l__pid", "left_semi")
-             .join(core.withColumnRenamed("_pid", "r__pid"), "r__pid", "left_semi")
-             .select(F.col("l__pid").alias("src"), F.col("r__pid").alias("dst"))).checkpoint(eager=True)
+    core = materialize(deg.filter(F.col("_deg") >= min_samples).select(F.col("l__pid").alias("_pid")))
+    edges = materialize(pairs.join(core.withColumnRenamed("_pid", "l__pid"), "l__pid", "left_semi")
+                        .join(core.withColumnRenamed("_pid", "r__pid"), "r__pid", "left_semi")
+                        .select(F.col("l__pid").alias("src"), F.col("r__pid").alias("dst")))
     labels = core.withColumn("comp", F.col("_pid"))
     for _ in range(max_rounds):
-        prop = edges.join(labels.withColumnRenamed("_pid", "src"), "src").groupBy(F.col("dst").alias("_pid")) \
-            .agg(F.min("comp").alias("_new"))
-        nxt = labels.join(prop, "_pid", "left").select("_pid", F.least("comp", F.coalesce("_new", "comp")).alias("comp"))
-        nxt = nxt.checkpoint(eager=True)
+        prop = (edges.join(labels.withColumnRenamed("_pid", "src"), "src")
+                .groupBy(F.col("dst").alias("_pid")).agg(F.min("comp").alias("_new")))
+        step = labels.join(prop, "_pid", "left").select(
+            "_pid", F.least("comp", F.coalesce("_new", "comp")).alias("comp"))
+        up = step.select(F.col("_pid").alias("comp"), F.col("comp").alias("_up"))
+        nxt = materialize(step.join(up, "comp", "left").select(
+            "_pid", F.least("comp", F.coalesce("_up", "comp")).alias("comp")))
         changed = nxt.join(labels.withColumnRenamed("comp", "_old"), "_pid").filter(F.col("comp") != F.col("_old")).count()
         labels = nxt
         if changed == 0:
             break
-    comps = labels.select("comp").distinct()
-    numbering = comps.select("comp", (F.row_number().over(Window.orderBy("comp")) - 1).cast("int").alias("cluster"))
+    numbering = with_positions(labels.select("comp").distinct(), ["comp"], name="_n").select(
+        "comp", (F.col("_n") - 1).cast("int").alias("cluster"))
     core_cluster = labels.join(numbering, "comp").select("_pid", "cluster")
     border = (pairs.join(core_cluster.withColumnRenamed("_pid", "r__pid"), "r__pid")
               .join(core.withColumnRenamed("_pid", "l__pid"), "l__pid", "left_anti")
