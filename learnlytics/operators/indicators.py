@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlytics.config import LEVEL_MODULE, SITE_COURSE_ID
+from learnlytics.config import LEVEL_MODULE, SITE_COURSE_ID, materialize
 from learnlytics.functions.columns import blank
 from learnlytics.operators.roles import course_roles, course_roster
 from learnlytics.operators.timesplit import assign_to_ranges, split_ranges
@@ -188,6 +188,12 @@ def feature_matrix(t: Tables, method: str = "quarters_accum") -> DataFrame:
                     F.coalesce("label", F.lit(0)).cast("int").alias("label"))
 
 
+def stored_feature_matrix(t: Tables, method: str = "quarters_accum") -> DataFrame:
+    """The feature matrix computed once into the shared checkpoint folder, for jobs that read it
+    more than once (model fits, metrics, exports)."""
+    return materialize(feature_matrix(t, method))
+
+
 def feature_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     return feature_matrix(Tables(spark, root))
 

@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlytics.config import REPORT_AS_OF, materialize, new_run_dir
-from learnlytics.operators.indicators import FEATURE_NAMES, feature_matrix
+from learnlytics.operators.indicators import FEATURE_NAMES, feature_matrix, stored_feature_matrix
 from learnlytics.operators.ordering import with_positions
-from learnlytics.operators.stats import median_and_mode, pearson
+from learnlytics.operators.stats import global_median, pearson
 from learnlytics.operators.timesplit import split_ranges
 from learnlytics.sources.tables import Tables
 
@@ -184,7 +184,7 @@ def feature_union(df: DataFrame, pipelines=None) -> DataFrame:
 
 
 def feature_union_job(spark: SparkSession, root: str) -> DataFrame:
-    fm = materialize(feature_matrix(Tables(spark, root)).withColumn("vec", array_to_vector("features")))
+    fm = stored_feature_matrix(Tables(spark, root)).withColumn("vec", array_to_vector("features"))
     return feature_union(fm).select(*KEYS, vector_to_array("_union").alias("features"))
 
 
@@ -206,7 +206,7 @@ def least_squares(df: DataFrame, target: str = "label", features: str = "feature
 
 
 def least_squares_job(spark: SparkSession, root: str) -> DataFrame:
-    coef = least_squares(feature_matrix(Tables(spark, root)))
+    coef = least_squares(stored_feature_matrix(Tables(spark, root)))
     rows = [("intercept", float(coef[0]))] + [(str(j), float(v)) for j, v in enumerate(coef[1:])]
     return spark.createDataFrame(rows, "term string, value double")
 
@@ -214,17 +214,17 @@ def least_squares_job(spark: SparkSession, root: str) -> DataFrame:
 def regression_metrics(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     """MSE, MSLE (NULL if any value is at most -1), MAE, median and maximum error, R² as squared correlation."""
     y, p = F.col(actual).cast("double"), F.col(predicted).cast("double")
-    e = df.select(y.alias("y"), p.alias("p"), F.abs(y - p).alias("ae"), F.lit(1).alias("_all"))
+    e = df.select(y.alias("y"), p.alias("p"), F.abs(y - p).alias("ae"))
     m = e.agg(F.avg(F.pow(F.col("y") - F.col("p"), 2)).alias("mse"),
               F.when(F.min(F.least("y", "p")) > -1, F.avg(F.pow(F.log1p("y") - F.log1p("p"), 2))).alias("msle"),
               F.avg("ae").alias("mae"), F.max("ae").alias("max_error"),
-              F.pow(pearson(F.col("y"), F.col("p")), 2).alias("r2"), F.lit(1).alias("_all"))
-    med = median_and_mode(e, ["_all"], "ae").select("_all", F.col("median").alias("median_ae"))
-    return m.join(med, "_all", "left").select("mse", "msle", "mae", "median_ae", "max_error", "r2")
+              F.pow(pearson(F.col("y"), F.col("p")), 2).alias("r2"))
+    median_ae = global_median(e, "ae")
+    return m.select("mse", "msle", "mae", F.lit(median_ae).cast("double").alias("median_ae"), "max_error", "r2")
 
 
 def regression_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    fm = feature_matrix(Tables(spark, root))
+    fm = stored_feature_matrix(Tables(spark, root))
     coef = least_squares(fm)
     pred = sum((F.col("features").getItem(j) * float(c) for j, c in enumerate(coef[1:])), F.lit(float(coef[0])))
     return regression_metrics(fm.withColumn("_pred", pred), "label", "_pred")
@@ -305,7 +305,7 @@ def radius_pairs(left: DataFrame, right: DataFrame, vec: str, radius: float, met
 
 def similar_students_job(spark: SparkSession, root: str, radius: float = 0.25, metric: str = "euclidean",
                          range_index: int = 3) -> DataFrame:
-    fm = feature_matrix(Tables(spark, root)).filter(F.col("range_index") == range_index).select("sample_id", "features")
+    fm = stored_feature_matrix(Tables(spark, root)).filter(F.col("range_index") == range_index).select("sample_id", "features")
     pairs = radius_pairs(fm, fm, "features", radius, metric)
     return pairs.filter(F.col("l_sample_id") != F.col("r_sample_id")).select(
         F.col("l_sample_id").alias("left_id"), F.col("r_sample_id").alias("right_id"), "distance")
@@ -324,7 +324,7 @@ def kernel_features(df: DataFrame, landmarks: list[tuple[str, list[float]]], gam
 
 
 def kernel_features_job(spark: SparkSession, root: str, landmarks=None, gamma: float | None = None) -> DataFrame:
-    fm = feature_matrix(Tables(spark, root))
+    fm = stored_feature_matrix(Tables(spark, root))
     if landmarks is None:
         picked = fm.filter(F.col("range_index") == 3).orderBy("sample_id").limit(3).collect()
         landmarks = [(f"{r.sample_id}/{r.range_index}", list(r.features)) for r in picked]
@@ -431,7 +431,7 @@ def kmeans_clusters(df: DataFrame, k: int = 3, init: str = "k-means++", seed: in
 
 
 def kmeans_students_job(spark: SparkSession, root: str, k: int = 3, init: str = "k-means++", seed: int = 1) -> DataFrame:
-    fm = materialize(feature_matrix(Tables(spark, root)).withColumn("vec", array_to_vector("features")))
+    fm = stored_feature_matrix(Tables(spark, root)).withColumn("vec", array_to_vector("features"))
     return kmeans_clusters(fm, k, init, seed)
 
 
@@ -477,7 +477,7 @@ def dbscan(df: DataFrame, eps: float = 0.5, min_samples: int = 3, max_rounds: in
 
 
 def dbscan_students_job(spark: SparkSession, root: str, eps: float = 0.5, min_samples: int = 3) -> DataFrame:
-    return dbscan(feature_matrix(Tables(spark, root)), eps, min_samples)
+    return dbscan(stored_feature_matrix(Tables(spark, root)), eps, min_samples)
 
 
 def pca_projection(df: DataFrame, n_features: int | None = None, total_variance: float = 0.9) -> DataFrame:
@@ -498,5 +498,5 @@ def pca_projection(df: DataFrame, n_features: int | None = None, total_variance:
 
 
 def pca_features_job(spark: SparkSession, root: str, n_features: int | None = None, total_variance: float = 0.9) -> DataFrame:
-    fm = materialize(feature_matrix(Tables(spark, root)).withColumn("vec", array_to_vector("features")))
+    fm = stored_feature_matrix(Tables(spark, root)).withColumn("vec", array_to_vector("features"))
     return pca_projection(fm, n_features, total_variance)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from learnlytics.config import materialize
+
 
 def median_and_mode(df: DataFrame, by: list[str], col: str) -> DataFrame:
     """Per group: exact median (mean of the middle two) and mode (ties to the smallest value)."""
@@ -23,6 +25,37 @@ def median_and_mode(df: DataFrame, by: list[str], col: str) -> DataFrame:
         F.min_by(F.col(col), F.struct((-F.col("_c")).alias("c"), F.col(col).alias("v"))).cast("double").alias("mode"))
 
 
+def global_median(df: DataFrame, col: str, partitions: int | None = None) -> float | None:
+    """Exact median (mean of the middle two) of a whole column, without one task holding it.
+
+    Distinct values with their counts are range-partitioned and sorted; running counts inside
+    each partition plus the totals of earlier partitions (one small row per partition) give
+    every value's global position, and only the one or two middle values reach the driver.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("_c"))
+    ranged = (counts.repartitionByRange(n_parts, col).sortWithinPartitions(col)
+              .withColumn("_part", F.spark_partition_id()))
+    ranged = materialize(ranged)
+    totals = sorted((r["_part"], r["t"]) for r in ranged.groupBy("_part").agg(F.sum("_c").alias("t")).collect())
+    n = sum(t for _, t in totals)
+    if n == 0:
+        return None
+    offsets, running = [], 0
+    for part, t in totals:
+        offsets.append((part, running))
+        running += t
+    off = spark.createDataFrame(offsets, "_part int, _off long")
+    w = Window.partitionBy("_part").orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = (ranged.join(F.broadcast(off), "_part")
+              .withColumn("_cum", F.col("_off") + F.sum("_c").over(w)))
+    lo, hi = (n + 1) // 2, n // 2 + 1
+    picked = placed.agg(F.min(F.when(F.col("_cum") >= lo, F.col(col))).alias("lo"),
+                        F.min(F.when(F.col("_cum") >= hi, F.col(col))).alias("hi")).first()
+    return (float(picked["lo"]) + float(picked["hi"])) / 2
+
+
 def central_tendency(df: DataFrame, by: list[str], col: str) -> DataFrame:
     """Mean, median and mode per group; NULL values are left out, an empty group has no row."""
     means = df.filter(F.col(col).isNotNull()).groupBy(*by).agg(
