@@ -70,7 +70,7 @@ def lesson_time(log: DataFrame) -> DataFrame:
     ev = log.filter((F.col("component") == "mod_lesson") & F.col("eventname").endswith("lesson_ended")
                     | (F.col("component") == "mod_lesson") & F.col("eventname").endswith("lesson_started"))
     ev = ev.select(F.col("contextinstanceid").alias("module_id"), "userid", "timecreated", "id",
-                   F.col("eventname").endswith("lesson_ended").alias("_end")).dropDuplicates(["id"])
+                   F.col("eventname").endswith("lesson_ended").alias("_end")).distinct()
     w = Window.partitionBy("module_id", "userid").orderBy("timecreated", "id").rowsBetween(Window.unboundedPreceding, -1)
     ev = ev.withColumn("_start", F.last(F.when(~F.col("_end"), F.col("timecreated")), ignorenulls=True).over(w))
     spans = ev.filter(F.col("_end")).withColumn("_d", F.col("timecreated") - F.col("_start"))

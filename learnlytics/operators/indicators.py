@@ -84,7 +84,7 @@ def module_levels(log: DataFrame, course_module: DataFrame, ranges: DataFrame) -
     mods = course_module.select(F.col("id").alias("contextinstanceid"), F.col("course").alias("course_id"), "modname")
     ev = (log.filter(F.col("contextlevel") == LEVEL_MODULE)
           .select("id", "contextinstanceid", "userid", "timecreated", "crud", "target", "action", "component")
-          .dropDuplicates(["id"]).join(mods, "contextinstanceid"))
+          .distinct().join(mods, "contextinstanceid"))
     ev = assign_to_ranges(ev, ranges)
     write = F.col("crud").isin("c", "u")
     agg = ev.groupBy("course_id", "userid", F.col("contextinstanceid").alias("module_id"), "modname", "range_index").agg(

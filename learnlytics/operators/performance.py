@@ -74,7 +74,7 @@ def student_resource_access(log: DataFrame) -> DataFrame:
     """Per student and file resource: views and first and last access."""
     v = (log.filter((F.col("component") == "mod_resource") & (F.col("contextlevel") == LEVEL_MODULE)
                     & (F.col("action") == "viewed"))
-         .select("id", "userid", "contextinstanceid", "timecreated").dropDuplicates(["id"]))
+         .select("id", "userid", "contextinstanceid", "timecreated").distinct())
     return v.groupBy("userid", F.col("contextinstanceid").alias("resource")).agg(
         F.count("*").alias("views"), F.min("timecreated").alias("first_access"), F.max("timecreated").alias("last_access"))
 

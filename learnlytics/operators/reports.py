@@ -36,7 +36,7 @@ def activity_outline(course_module: DataFrame, log: DataFrame, start: int | None
     if end is not None:
         v = v.filter(F.col("timecreated") < end)
     counts = (v.select("id", F.col("contextinstanceid").alias("module_id"), "userid", "timecreated")
-              .dropDuplicates(["id"])
+              .distinct()
               .groupBy("module_id")
               .agg(F.count("*").alias("views"),
                    F.count_distinct(F.when(F.col("userid") != 0, F.col("userid"))).alias("distinct_users"),
@@ -130,7 +130,7 @@ def forum_summary(forum_post: DataFrame, log: DataFrame, include_private: bool =
                     F.min("created").alias("first_post"), F.max("created").alias("last_post")))
     views = (log.filter((F.col("contextlevel") == LEVEL_MODULE) & (F.col("component") == "mod_forum")
                         & (F.col("action") == "viewed"))
-             .dropDuplicates(["id"])
+             .select("id", "contextinstanceid", "userid").distinct()
              .groupBy(F.col("contextinstanceid").alias("forum"), "userid").agg(F.count("*").alias("views")))
     zero = F.lit(0)
     return (by_post.join(views, ["forum", "userid"], "full")
