@@ -205,6 +205,34 @@ def idle_quiz_previews_job(spark: SparkSession, root: str, as_of: int = REPORT_A
     return idle_quiz_previews(Tables(spark, root).quiz_attempt, as_of)
 
 
+def backlog_health(queue: DataFrame, as_of: int, time_col: str = "timecreated", by=(),
+                   warn: int = 600, error: int = 14400) -> DataFrame:
+    """Count and oldest age (seconds) of pending work, per group, with a level: OK when empty,
+    INFO otherwise, WARNING and ERROR strictly above each age limit."""
+    age = F.lit(as_of) - F.min(time_col)
+    agg = queue.groupBy(*by).agg(F.count("*").alias("pending"), age.alias("oldest_age"))
+    level = (F.when(F.col("pending") == 0, F.lit("OK")).when(F.col("oldest_age") > error, F.lit("ERROR"))
+             .when(F.col("oldest_age") > warn, F.lit("WARNING")).otherwise(F.lit("INFO")))
+    return agg.withColumn("level", level)
+
+
+def overdue_items(df: DataFrame, as_of: int, rule: str = "refresh", interval_col: str = "interval",
+                  last_col: str = "lastrun", deadline_col: str = "deadline", phase_col: str = "phase",
+                  enabled_col: str = "enabled", processed_col: str = "processed") -> DataFrame:
+    """Items due for processing at ``as_of``.
+
+    ``refresh``: ``interval > 0`` and ``last + interval < as_of``. ``deadline``: enabled, in
+    phase 20, ``0 < deadline < as_of``, and never processed or last processed before the deadline.
+    """
+    if rule == "refresh":
+        return df.filter((F.col(interval_col) > 0) & (F.col(last_col) + F.col(interval_col) < as_of))
+    if rule == "deadline":
+        return df.filter(F.col(enabled_col) & (F.col(phase_col) == 20) & (F.col(deadline_col) > 0)
+                         & (F.col(deadline_col) < as_of)
+                         & (F.col(processed_col).isNull() | (F.col(processed_col) < F.col(deadline_col))))
+    raise ValueError(f"unknown rule {rule!r}")
+
+
 def union_ids(*dfs: DataFrame, distinct: bool = True) -> DataFrame:
     """Merge user-id lists from several queries, appended or as a set."""
     out = dfs[0]

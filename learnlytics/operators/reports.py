@@ -268,8 +268,42 @@ def tag_cloud_job(spark: SparkSession, root: str, collection: int | None = None)
     return tag_cloud(subject_tags(t.forum_post, t.course, t.course_module), collection=collection)
 
 
+# ---------------------------------------------------------------- related counts
+
+def related_counts(items: DataFrame, related: DataFrame, item_key: str, related_key: str,
+                   time_col: str) -> DataFrame:
+    """Per item: the number of related rows and the time of the last one (0 and NULL when none).
+
+    One grouped aggregate joined back to the items, instead of a query per item.
+    """
+    agg = related.groupBy(F.col(related_key).alias(item_key)).agg(F.count("*").alias("related"),
+                                                                   F.max(time_col).alias("last_related"))
+    return (items.join(agg, item_key, "left")
+            .withColumn("related", F.coalesce("related", F.lit(0)).cast("long")))
+
+
+def post_reply_counts(forum_post: DataFrame) -> DataFrame:
+    """Per forum post: its direct replies and the time of the latest one."""
+    items = forum_post.select(F.col("id").alias("post_id"), "forum", "discussion")
+    replies = forum_post.filter(F.col("parent") != 0).select("parent", "created")
+    out = related_counts(items, replies, "post_id", "parent", "created")
+    return out.select("post_id", "forum", "discussion", F.col("related").alias("replies"),
+                      F.col("last_related").alias("last_reply"))
+
+
+def post_reply_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return post_reply_counts(Tables(spark, root).forum_post)
+
+
 # ---------------------------------------------------------------- statements of the fixed reports
 
+POST_REPLY_COUNTS_SQL = """
+SELECT p.id AS post_id, p.forum, p.discussion, count(r.id) AS replies, max(r.created) AS last_reply
+FROM forum_post p LEFT JOIN forum_post r ON r.parent = p.id
+GROUP BY p.id, p.forum, p.discussion
+"""
+
+
 ACTIVITY_OUTLINE_SQL = """
 WITH v AS (SELECT DISTINCT id, contextinstanceid AS module_id, userid, timecreated FROM logstore
            WHERE contextlevel = 70 AND action = 'viewed'),

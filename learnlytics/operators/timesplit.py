@@ -44,6 +44,26 @@ def split_ranges(course: DataFrame, method: str = "quarters_accum") -> DataFrame
                     end.cast("long").alias("range_end"), end.cast("long").alias("predict_at"))
 
 
+def split_after_start(course: DataFrame, method: str = "one_week_after_start") -> DataFrame:
+    """One range from the course start: a week, a calendar month (clamped to the month's end),
+    or a tenth of the course's duration (truncated to whole seconds; needs both dates). The
+    prediction is made at the range end."""
+    c = analysable_courses(course)
+    start = F.col("startdate")
+    if method == "one_week_after_start":
+        end = start + F.lit(7 * SECONDS_PER_DAY)
+    elif method == "one_month_after_start":
+        ts = F.timestamp_seconds(start)
+        end = F.unix_seconds(F.add_months(F.to_date(ts), 1).cast("timestamp")) + (start - F.unix_seconds(
+            F.to_date(ts).cast("timestamp")))
+    elif method == "ten_percent_after_start":
+        end = start + F.floor((F.col("enddate") - start) / F.lit(10)).cast("long")
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    return c.select("course_id", F.lit(0).alias("range_index"), start.cast("long").alias("range_start"),
+                    end.cast("long").alias("range_end"), end.cast("long").alias("predict_at"))
+
+
 def course_time_ranges_job(spark: SparkSession, root: str, method: str = "quarters_accum") -> DataFrame:
     return split_ranges(Tables(spark, root).course, method)
 
