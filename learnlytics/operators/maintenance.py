@@ -163,15 +163,21 @@ USER_COLUMNS = (
 def cascade_delete_users(spark: SparkSession, tables: dict[str, DataFrame], user_ids, out_dir: str) -> DataFrame:
     """Erase the users' rows from every table; log rows that only name them as related user keep
     their row with ``relateduserid`` set to NULL. Writes each rewritten table under ``out_dir``.
+
+    ``user_ids`` is a list of ids or a one-column DataFrame of ids of any size; the anti joins are
+    planned by size, so a long erasure list is shuffled rather than broadcast.
     """
-    ids = spark.createDataFrame([(int(u),) for u in user_ids], "_uid long")
+    if isinstance(user_ids, DataFrame):
+        ids = user_ids.select(F.col(user_ids.columns[0]).cast("long").alias("_uid")).distinct()
+    else:
+        ids = spark.createDataFrame([(int(u),) for u in user_ids], "_uid long")
     counts = []
     for name, col in USER_COLUMNS:
         df = tables[name]
-        kept = df.join(F.broadcast(ids), df[col] == ids["_uid"], "left_anti")
+        kept = df.join(ids, df[col] == ids["_uid"], "left_anti")
         if name == "logstore":
             rel = ids.withColumnRenamed("_uid", "_rel").withColumn("_hit", F.lit(True))
-            kept = (kept.join(F.broadcast(rel), kept["relateduserid"] == rel["_rel"], "left")
+            kept = (kept.join(rel, kept["relateduserid"] == rel["_rel"], "left")
                     .withColumn("relateduserid", F.when(F.col("_hit"), F.lit(None).cast("long"))
                                 .otherwise(F.col("relateduserid")))
                     .drop("_rel", "_hit"))
@@ -182,9 +188,9 @@ def cascade_delete_users(spark: SparkSession, tables: dict[str, DataFrame], user
     return spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long")
 
 
-def default_erasure_ids(account: DataFrame) -> list[int]:
-    """Users erased by the registered run: the accounts marked deleted (a bounded list)."""
-    return [r.id for r in account.filter(F.col("deleted")).select("id").limit(10000).collect()]
+def default_erasure_ids(account: DataFrame) -> DataFrame:
+    """Users erased by the registered run: every account marked deleted."""
+    return account.filter(F.col("deleted")).select("id")
 
 
 def cascade_delete_user_job(spark: SparkSession, root: str, user_ids=None) -> DataFrame:

@@ -56,6 +56,13 @@ def global_median(df: DataFrame, col: str, partitions: int | None = None) -> flo
     return (float(picked["lo"]) + float(picked["hi"])) / 2
 
 
+def global_mode(df: DataFrame, col: str):
+    """Most frequent value of a whole column (ties to the smallest), by a partial aggregate over
+    per-value counts."""
+    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("_c"))
+    return counts.agg(F.min_by(F.col(col), F.struct((-F.col("_c")).alias("c"), F.col(col).alias("v")))).first()[0]
+
+
 def central_tendency(df: DataFrame, by: list[str], col: str) -> DataFrame:
     """Mean, median and mode per group; NULL values are left out, an empty group has no row."""
     means = df.filter(F.col(col).isNotNull()).groupBy(*by).agg(
