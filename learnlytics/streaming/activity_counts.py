@@ -13,23 +13,25 @@ Each micro-batch:
 
 Every write is keyed by the batch id, so a replayed batch repeats its writes exactly. Days whose
 rows came too late are repaired afterwards by :func:`repair_late_days`, which replaces them
-from the full log; the mart then equals the batch daily mart.
+from the full log and records the recovered rows as a delta; the mart then equals the batch
+daily mart, and stays equal when the stream touches those days again.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlytics.config import new_run_dir
+from learnlytics.config import materialize, new_run_dir
 from learnlytics.functions.columns import utc_date
 from learnlytics.operators.engagement import COUNT_NAMES, kept_views, view_count_aggs
 from learnlytics.operators.etl import clean_and_reload_days, read_daily_mart, write_days
 from learnlytics.sources.tables import Tables, table_path
-from learnlytics.streaming.common import (new_by_id, path_exists, read_batches, run_to_end, table_stream,
-                                          write_batch)
+from learnlytics.streaming.common import (id_block, new_by_id, path_exists, read_batches, run_to_end,
+                                          table_stream, write_batch)
 
 MART = "activity_counts_daily"
 
@@ -94,11 +96,34 @@ def late_dates(spark: SparkSession, warehouse: str) -> list:
     return sorted(r[0] for r in spark.read.parquet(path).select("event_date").distinct().collect())
 
 
+def _repair_id(dates) -> int:
+    """A negative batch id fixed by the set of dates, so a repeated repair overwrites its own rows."""
+    key = ",".join(str(d) for d in sorted(dates))
+    return -1 - int(hashlib.sha256(key.encode()).hexdigest()[:12], 16)
+
+
 def repair_late_days(spark: SparkSession, log: DataFrame, warehouse: str) -> DataFrame:
-    """Replace the days that dropped late rows from the full log (a day reload)."""
+    """Replace the days that dropped late rows from the full log (a day reload).
+
+    The rows the stream never accepted on those days are also recorded as a repair delta and as
+    accepted ids, under a batch id fixed by the dates, so a later micro-batch that rebuilds one of
+    these days from its deltas keeps the repaired rows, and a copy arriving later is not counted.
+    """
     dates = late_dates(spark, warehouse)
     if dates:
+        p = _paths(warehouse)
         clean_and_reload_days(spark, log, warehouse, dates)
+        rid = _repair_id(dates)
+        kept = (kept_views(log).withColumn("event_date", utc_date("timecreated"))
+                .filter(F.col("event_date").isin(dates)))
+        accepted = (spark.read.parquet(p["stream_accepted_ids"])
+                    .filter(F.col("event_date").isin(dates) & (F.col("batch_id") != rid)).select("id"))
+        missing = materialize(kept.join(accepted, "id", "left_anti").withColumn("id_block", id_block("id")))
+        delta = (missing.groupBy("courseid", "event_date")
+                 .agg(*view_count_aggs(), F.min("timecreated").alias("first_time"),
+                      F.max("timecreated").alias("last_time")))
+        write_batch(delta, p["stream_deltas"], rid, ["event_date"])
+        write_batch(missing.select("id", "event_date", "id_block"), p["stream_accepted_ids"], rid, ["id_block"])
     return spark.createDataFrame([(d,) for d in dates], "event_date date")
 
 

@@ -85,6 +85,17 @@ def test_activity_stream_drops_late_rows_then_repair_matches_batch(spark):
     after = sorted(tuple(r) for r in read_daily_mart(spark, mart).collect())
     want = sorted(tuple(r) for r in daily_activity(log).collect())
     assert after == want
+    activity_counts.repair_late_days(spark, log, wh)
+    assert sorted(tuple(r) for r in read_daily_mart(spark, mart).collect()) == want
+    # a later file touching the repaired day (within the lateness of a new event on it) keeps the repair
+    p3 = [_row(9, T0 + 3 * DAY + 200, component="mod_resource"), _row(6, T0 + 5, component="mod_resource"),
+          _row(10, T0 + 100, component="mod_forum")]
+    _land(spark, landing, "p3", p3)
+    late_source = spark.readStream.schema(SCHEMAS["logstore"]).parquet(landing)
+    activity_counts.stream_activity_counts(spark, late_source, wh, ckpt, lateness="10 days")
+    log = spark.createDataFrame(p1 + p2 + p3, SCHEMAS["logstore"])
+    assert sorted(tuple(r) for r in read_daily_mart(spark, mart).collect()) == sorted(
+        tuple(r) for r in daily_activity(log).collect())
 
 
 def test_online_users_matches_brute_force(spark):
