@@ -149,7 +149,8 @@ def _linked(threshold: float, tolerance: float):
                     links[x] += len(others)
                     links[others] += 1
                     for y in others.tolist():
-                        root[find(y)] = find(x)
+                        low, high = sorted((find(x), find(y)))
+                        root[high] = low
             out += [(node, nodes[find(k)], int(links[k])) for k, node in enumerate(nodes) if links[k]]
             if len(out) > 5000:
                 yield batch_of(out)
