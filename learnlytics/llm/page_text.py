@@ -71,6 +71,7 @@ def _is_aside(tag: str, attributes: str) -> bool:
 def parse_page(html: str) -> tuple[int, list[int], list[tuple[str, list[int]]]]:
     """Hash of the page's main content, hashes of all its containers, and its blocks of text.
 
+    The heading and the longest block stand for the content, so that it is the same for all copies of an article.
     A block comes with the hashes of the containers between it and the element that holds the article.
     Blocks in elements that are named as something else are left out.
     """
@@ -143,7 +144,7 @@ def parse_page(html: str) -> tuple[int, list[int], list[tuple[str, list[int]]]]:
         return any(e.aside for e in _line(element))
 
     holders = [e for e in containers if e.tag == "article" and not outside(e)] or [e for e in containers if e.tag == "main"] or [top]
-    kept = []
+    kept, heading = [], ""
     for element, text in blocks:
         line, holder = [], None
         for e in _line(element):
@@ -153,8 +154,9 @@ def parse_page(html: str) -> tuple[int, list[int], list[tuple[str, list[int]]]]:
             line.append(e)
         # A header belongs to the article if it holds the last main heading; the site's own name may be one, too.
         if holder is not None and not any(e.aside or e.tag == "header" and (not e.title or e.title < titles) for e in line):
+            heading = text if element.tag == "h1" else heading
             kept.append((text, [e.key() for e in line if e.tag in CONTAINERS and not (e.title and e.title == titles)]))
-    content = blake2b("\n".join(text for text, _ in kept).encode(), digest_size=8)
+    content = blake2b("\n".join([heading, max((text for text, _ in kept), key=len, default="")]).encode(), digest_size=8)
     return int.from_bytes(content.digest(), "little", signed=True), sorted({e.key() for e in containers if e not in holders}), kept
 
 
