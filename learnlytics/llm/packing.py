@@ -11,9 +11,11 @@ among those of the same length.
 
 from __future__ import annotations
 
-import os
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from learnlytics.llm.documents import full_text, read_table, shuffle_partitions,
 CAPACITY = 2048
 #: Token put after each document.
 END = np.uint32(0).tobytes()
-#: Words kept with their ids in each Python worker (twice as many at most), and the longest word that is kept.
+#: Terms kept with their ids in each Python worker (twice as many at most), and the longest term that is kept.
 CACHED_WORDS = 400_000
 CACHED_LENGTH = 48
 
@@ -36,35 +38,62 @@ PIECE = T.StructType([T.StructField("piece", T.IntegerType()), T.StructField("st
                       T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())])
 
 
+#: Characters up to here are in composed form already, and their classes are the same in all versions of Unicode.
+USUAL = [chr(c) for c in range(0x250)]
+LETTERS, NUMBERS, SPACES = (re.escape("".join(c for c in USUAL if test(c))) for test in (
+    lambda c: unicodedata.category(c)[0] == "L", lambda c: unicodedata.category(c)[0] == "N", lambda c: c.isspace() and not "\x1c" <= c <= "\x1f"))
+#: The vocabulary's split pattern, for these characters; letters come first, as most terms are words.
+TERM = re.compile(f"[{LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+")
+#: What the tokenizer itself must see: other characters, capitals whose small letter is one of them or two letters, and special tokens.
+UNUSUAL = re.compile("[^\\x00-\u024f]|[" + "".join(c for c in USUAL if not c.lower() <= USUAL[-1] or len(c.lower()) > 1) + "]|<\\|(?:start|end)oftext\\|>")
+
+
+def _byte_letters() -> list[str]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if visible, else the next one from 256 on."""
+    visible = [33 <= b <= 126 or 161 <= b <= 172 or b >= 174 for b in range(256)]
+    return [chr(b if visible[b] else 256 + visible[:b].count(False)) for b in range(256)]
+
+
 class WordTokenizer:
-    """A tokenizer that drops white space, with the ids of frequent words kept.
+    """A tokenizer that splits lower-case text into terms and drops white space, with the ids of frequent terms kept.
 
-    White space separates words for this kind of vocabulary, so a text's ids are those of its words in a row.
+    Terms don't depend on each other. So the text is split here, and the library's merges run once for a new term.
     """
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def _usual(self, text: str) -> bytes:
+        terms = TERM.findall(text.lower())
+        ids = list(map(self.recent.get, terms))
+        if None in ids:
+            ids = [self._learned(term) if known is None else known for term, known in zip(terms, ids)]
+        return b"".join(ids)
+
+    def _learned(self, term: str) -> bytes:
+        ids = self.recent.get(term) or self.older.get(term) or self._merged(term)
+        if len(term) <= CACHED_LENGTH:
+            if len(self.recent) >= CACHED_WORDS:
+                self.older, self.recent = self.recent, {}
+            self.recent[term] = ids
+        return ids
+
+    def _merged(self, term: str) -> bytes:
+        spelled = term if term.isascii() and term.isalpha() else "".join([self.letters[b] for b in term.encode()])
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(spelled)])
+
     def encode(self, text: str) -> bytes:
         """Ids of the text as little-endian 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        recent = self.recent
-        missing = list({w for w in words if w not in recent})
-        if missing:
-            if len(recent) > CACHED_WORDS:
-                self.older, self.recent = recent, {}
-                recent = self.recent
-                missing = list(set(words))
-            new = [w for w in missing if w not in self.older]
-            coded = dict(zip(new, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(new, add_special_tokens=False))))
-            found = {w: coded[w] if w in coded else self.older[w] for w in missing}
-            recent.update((w, ids) for w, ids in found.items() if len(w) <= CACHED_LENGTH)
-            if any(len(w) > CACHED_LENGTH for w in missing):
-                return b"".join([recent.get(w) if w in recent else found[w] for w in words])
-        return b"".join([recent[w] for w in words])
+        if text.isascii() and "<|" not in text or not UNUSUAL.search(text):
+            return self._usual(text)
+        out = []
+        for unusual, words in groupby(text.replace("\n", " ").split(" "), key=lambda word: bool(UNUSUAL.search(word))):
+            part = " ".join(words)
+            out.append(np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes() if unusual else self._usual(part))
+        return b"".join(out)
 
 
 _tokenizers: dict[str, WordTokenizer] = {}

@@ -161,18 +161,19 @@ class PieceCodec:
         """Ids of the text as 32-bit integers."""
         if not text:
             return b""
-        out, recent = [], self.recent
-        for word in self.words.findall(" " + text.replace(SPACE, " ")):
-            ids = recent.get(word)
-            if ids is None:
-                ids = self.older.get(word) or array("i", self._encode_word(word)).tobytes()
-                if len(word) <= CACHED_LENGTH:
-                    if len(recent) >= CACHED_WORDS:
-                        self.older, self.recent = recent, {}
-                        recent = self.recent
-                    recent[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        words = self.words.findall(" " + text.replace(SPACE, " "))
+        ids = list(map(self.recent.get, words))
+        if None in ids:
+            ids = [self._learned(word) if known is None else known for word, known in zip(words, ids)]
+        return b"".join(ids)
+
+    def _learned(self, word: str) -> bytes:
+        ids = self.recent.get(word) or self.older.get(word) or array("i", self._encode_word(word)).tobytes()
+        if len(word) <= CACHED_LENGTH:
+            if len(self.recent) >= CACHED_WORDS:
+                self.older, self.recent = self.recent, {}
+            self.recent[word] = ids
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids, without the space that encoding puts first."""
