@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 # Default reporting cut-off for jobs that need "now": 2024-07-01 00:00:00 UTC.
 REPORT_AS_OF = 1719792000
 
+# Default time of predictions, at which some courses have ended and others run: 2024-05-01 00:00:00 UTC.
+PREDICTION_AS_OF = 1714521600
+
 # Role ids of the platform: manager, editing teacher, non-editing teacher, student.
 ROLE_MANAGER = 1
 ROLE_EDITING_TEACHER = 3

@@ -1,16 +1,16 @@
-"""Text column builders: HTML to text, tokens, n-grams and e-mail masking, all native regex."""
+"""Text column builders: HTML to text, tokens, n-grams and e-mail masking."""
 
 from __future__ import annotations
 
+from html import unescape
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from learnlytics.functions.columns import col_
 
-# Named character references decoded by html_to_text, with their characters.
-HTML_ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
-                 ("&apos;", "'"), ("&amp;", "&"))
-
 WORD_PATTERN = r"[\p{L}\p{N}_]{2,}"
 SEPARATOR_PATTERN = r"[\p{Z}\p{C}]+"
 EMAIL_MASK = "[email hidden]"
@@ -26,10 +26,12 @@ def strip_tags(html) -> Column:
 
 
 def decode_entities(text) -> Column:
-    x = col_(text)
-    for ent, ch in HTML_ENTITIES:
-        x = F.replace(x, F.lit(ent), F.lit(ch))
-    return x
+    """All named and numeric character references decoded. Spark has no function for this, so batches go to Python."""
+    @F.arrow_udf(T.StringType())
+    def decoded(texts: pa.Array) -> pa.Array:
+        return pa.array([t and unescape(t) for t in texts.to_pylist()], pa.string())
+
+    return decoded(col_(text))
 
 
 def collapse_space(text) -> Column:

@@ -106,7 +106,8 @@ def peer_assessment_grades(assessments: DataFrame, dimensions: DataFrame, strate
     ``(workshop, dimension, weight, maxgrade)``. ``accumulative``: weighted mean of
     ``grade / maxgrade``. ``numerrors``: a grade of 0 is an error; the weighted error count is
     mapped through ``mappings`` ``(workshop, nonegative, grade)``: the first row, by
-    ``nonegative``, whose limit covers the errors (no errors scores 100).
+    ``nonegative``, whose limit covers the errors, or the last row for more errors than any covers
+    (no errors scores 100).
     """
     a = assessments.join(dimensions, ["workshop", "dimension"])
     if strategy == "accumulative":
@@ -115,10 +116,11 @@ def peer_assessment_grades(assessments: DataFrame, dimensions: DataFrame, strate
     elif strategy == "numerrors":
         errors = a.groupBy("workshop", "submission", "reviewer").agg(
             F.sum(F.when(F.col("grade") == 0, F.col("weight")).otherwise(0)).alias("errors"))
-        covers = (errors.join(mappings, "workshop", "left")
-                  .filter(F.col("nonegative").isNull() | (F.col("nonegative") >= F.col("errors"))))
-        w = Window.partitionBy("workshop", "submission", "reviewer").orderBy(F.col("nonegative").asc_nulls_last())
-        first = covers.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
+        limits = errors.join(mappings, "workshop", "left")
+        covered = F.col("nonegative") >= F.col("errors")
+        w = Window.partitionBy("workshop", "submission", "reviewer").orderBy(
+            F.desc_nulls_last(covered), F.when(covered, F.col("nonegative")).asc(), F.col("nonegative").desc())
+        first = limits.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
         per = first.select("workshop", "submission", "reviewer",
                            F.when(F.col("errors") == 0, F.lit(100.0))
                            .otherwise(F.coalesce(F.col("grade").cast("double"), F.lit(0.0))).alias("reviewer_grade"))
@@ -152,7 +154,7 @@ def evaluate_access(roster_modules: DataFrame, rules: DataFrame, grade_percents:
     text, v = F.lower(F.coalesce(F.col("profile_value"), F.lit(""))), F.lower(F.coalesce(F.col("value"), F.lit("")))
     passed = (F.when(F.col("kind") == "grade", F.col("percent").isNotNull()
                      & (F.col("percent") >= F.coalesce(F.col("min_percent"), F.lit(0.0)))
-                     & (F.col("percent") < F.coalesce(F.col("max_percent"), F.lit(100.0001))))
+                     & (F.col("max_percent").isNull() | (F.col("percent") < F.col("max_percent"))))
               .when(F.col("kind") == "date_from", F.lit(as_of) >= F.col("time"))
               .when(F.col("kind") == "date_until", F.lit(as_of) < F.col("time"))
               .when(F.col("kind") == "group", F.coalesce(F.col("_member"), F.lit(False)))

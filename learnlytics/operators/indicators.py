@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.config import LEVEL_MODULE, SITE_COURSE_ID, materialize
-from learnlytics.functions.columns import blank
 from learnlytics.operators.roles import course_roles, course_roster
 from learnlytics.operators.timesplit import assign_to_ranges, split_ranges
 from learnlytics.sources.tables import Tables
@@ -49,7 +48,7 @@ def indicator_course_setup_job(spark: SparkSession, root: str) -> DataFrame:
 
 def indicator_user_profile(account: DataFrame) -> DataFrame:
     """Profile completeness from -1 to 1 (unconfirmed accounts get -1) and forum tracking as +1/-1."""
-    score = (F.lit(-1.0) + F.when(~blank("description") & F.col("description").isNotNull(), 1.0).otherwise(0.0)
+    score = (F.lit(-1.0) + F.when(F.coalesce("description", F.lit("")) != "", 1.0).otherwise(0.0)
              + F.when(F.col("picture") > 0, 1.0).otherwise(0.0))
     for c in ("institution", "department", "address", "city", "country"):
         score = score + F.when(F.coalesce(F.col(c), F.lit("")) != "", 0.2).otherwise(0.0)
@@ -106,11 +105,12 @@ def _ceiling_map(mapping: dict):
 
 
 def _depth_indicator(levels: DataFrame, roster_ranges: DataFrame, course_module: DataFrame, level_col: str,
-                     ceilings: dict) -> DataFrame:
-    ceil = F.try_element_at(_ceiling_map(ceilings), F.col("modname"))
+                     ceilings: dict, other_types: int | None = None) -> DataFrame:
+    """``other_types`` is the ceiling of the module types without one; if it is None, they are left out."""
+    ceil = F.coalesce(F.try_element_at(_ceiling_map(ceilings), F.col("modname")), F.lit(other_types))
     contrib = levels.withColumn("_c", ceil).filter(F.col("_c").isNotNull()).groupBy("course_id", "userid", "range_index") \
         .agg(F.sum(F.least(F.col(level_col), F.col("_c")) / F.col("_c")).alias("_sum"))
-    n_mods = course_module.withColumn("_c", F.try_element_at(_ceiling_map(ceilings), F.col("modname"))) \
+    n_mods = course_module.withColumn("_c", ceil) \
         .filter(F.col("_c").isNotNull()).groupBy(F.col("course").alias("course_id")).agg(F.count("*").alias("_n"))
     j = roster_ranges.join(n_mods, "course_id", "left").join(contrib, ["course_id", "userid", "range_index"], "left")
     value = F.when(F.coalesce(F.col("_n"), F.lit(0)) > 0, 2 * F.coalesce(F.col("_sum"), F.lit(0.0)) / F.col("_n") - 1)
@@ -127,9 +127,8 @@ def student_ranges(course: DataFrame, role_assignment: DataFrame, context: DataF
 def indicator_depths(t: Tables, method: str = "quarters_accum"):
     ranges, rr = student_ranges(t.course, t.role_assignment, t.context, method)
     levels = module_levels(t.logstore, t.course_module, ranges)
-    social_ceilings = {m: (2 if m in SOCIAL_TWO else 1) for m in COGNITIVE_CEILINGS}
     return (_depth_indicator(levels, rr, t.course_module, "cognitive", COGNITIVE_CEILINGS),
-            _depth_indicator(levels, rr, t.course_module, "social", social_ceilings))
+            _depth_indicator(levels, rr, t.course_module, "social", dict.fromkeys(SOCIAL_TWO, 2), other_types=1))
 
 
 def indicator_cognitive_depth_job(spark: SparkSession, root: str) -> DataFrame:
@@ -214,7 +213,7 @@ FROM course WHERE id <> 1
 
 INDICATOR_USER_PROFILE_SQL = """
 SELECT id AS userid, CASE WHEN NOT confirmed THEN -1.0 ELSE least(greatest(-1.0
-  + CASE WHEN description IS NOT NULL AND trim(description) <> '' THEN 1.0 ELSE 0.0 END
+  + CASE WHEN coalesce(description, '') <> '' THEN 1.0 ELSE 0.0 END
   + CASE WHEN picture > 0 THEN 1.0 ELSE 0.0 END
   + CASE WHEN coalesce(institution, '') <> '' THEN 0.2 ELSE 0.0 END + CASE WHEN coalesce(department, '') <> '' THEN 0.2 ELSE 0.0 END
   + CASE WHEN coalesce(address, '') <> '' THEN 0.2 ELSE 0.0 END + CASE WHEN coalesce(city, '') <> '' THEN 0.2 ELSE 0.0 END
@@ -246,8 +245,8 @@ FROM course WHERE id <> 1
 """
 
 
-def _depth_sql(levels_case: str, ceilings: dict) -> str:
-    ceil = "CASE m.modname " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in ceilings.items()) + " END"
+def _depth_sql(levels_case: str, ceilings: dict, other_types: str = "NULL") -> str:
+    ceil = "CASE m.modname " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in ceilings.items()) + f" ELSE {other_types} END"
     return f"""
 WITH c AS (SELECT id AS course_id, startdate, enddate, CAST(enddate - startdate AS DOUBLE) AS d FROM course
            WHERE id <> 1 AND startdate > 0 AND enddate > startdate),
@@ -277,4 +276,4 @@ LEFT JOIN v ON v.course_id = s.course_id AND v.userid = s.userid AND v.range_ind
 INDICATOR_COGNITIVE_DEPTH_SQL = _depth_sql(
     "CASE WHEN subs >= 2 THEN 5 WHEN post THEN 4 WHEN fb THEN 3 WHEN w THEN 2 ELSE 1 END", COGNITIVE_CEILINGS)
 INDICATOR_SOCIAL_BREADTH_SQL = _depth_sql(
-    "CASE WHEN w THEN 2 ELSE 1 END", {m: (2 if m in SOCIAL_TWO else 1) for m in COGNITIVE_CEILINGS})
+    "CASE WHEN w THEN 2 ELSE 1 END", dict.fromkeys(SOCIAL_TWO, 2), "1")

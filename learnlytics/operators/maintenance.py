@@ -49,7 +49,8 @@ def event_payload(log: DataFrame, fields=PAYLOAD_FIELDS) -> DataFrame:
     kind = (F.when(is_obj, "json")
             .when(F.col("other").isNull() | (F.trim(F.col("other")) == "null"), "null")
             .otherwise("legacy"))
-    cols = [F.when(is_obj, F.expr(f"try_variant_get(_v, '$.{f}', 'bigint')")).alias(f) for f in fields]
+    cols = [F.when(is_obj & (F.expr(f"schema_of_variant(try_variant_get(_v, '$.{f}', 'variant'))") == "BIGINT"),
+                   F.expr(f"try_variant_get(_v, '$.{f}', 'bigint')")).alias(f) for f in fields]
     return v.select("id", kind.alias("payload_kind"), *cols)
 
 
@@ -269,10 +270,14 @@ WITH l AS (SELECT DISTINCT id, other FROM logstore),
 k AS (SELECT id, other, CASE WHEN json_valid(other) AND json_type(other) = 'OBJECT' THEN 'json'
         WHEN other IS NULL OR trim(other) = 'null' THEN 'null' ELSE 'legacy' END AS payload_kind FROM l)
 SELECT id, payload_kind,
-  CASE WHEN payload_kind = 'json' THEN TRY_CAST(json_extract(other, '$.quizid') AS BIGINT) END AS quizid,
-  CASE WHEN payload_kind = 'json' THEN TRY_CAST(json_extract(other, '$.forumid') AS BIGINT) END AS forumid,
-  CASE WHEN payload_kind = 'json' THEN TRY_CAST(json_extract(other, '$.discussionid') AS BIGINT) END AS discussionid,
-  CASE WHEN payload_kind = 'json' THEN TRY_CAST(json_extract(other, '$.submitterid') AS BIGINT) END AS submitterid
+  CASE WHEN payload_kind = 'json' AND json_type(other, '$.quizid') IN ('BIGINT', 'UBIGINT')
+    THEN TRY_CAST(json_extract(other, '$.quizid') AS BIGINT) END AS quizid,
+  CASE WHEN payload_kind = 'json' AND json_type(other, '$.forumid') IN ('BIGINT', 'UBIGINT')
+    THEN TRY_CAST(json_extract(other, '$.forumid') AS BIGINT) END AS forumid,
+  CASE WHEN payload_kind = 'json' AND json_type(other, '$.discussionid') IN ('BIGINT', 'UBIGINT')
+    THEN TRY_CAST(json_extract(other, '$.discussionid') AS BIGINT) END AS discussionid,
+  CASE WHEN payload_kind = 'json' AND json_type(other, '$.submitterid') IN ('BIGINT', 'UBIGINT')
+    THEN TRY_CAST(json_extract(other, '$.submitterid') AS BIGINT) END AS submitterid
 FROM k
 """
 

@@ -21,7 +21,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from learnlytics.config import REPORT_AS_OF, materialize, new_run_dir
+from learnlytics.config import PREDICTION_AS_OF, materialize, new_run_dir
 from learnlytics.operators.indicators import FEATURE_NAMES, feature_matrix, stored_feature_matrix
 from learnlytics.operators.ordering import with_positions
 from learnlytics.operators.stats import global_median, pearson
@@ -31,7 +31,7 @@ from learnlytics.sources.tables import Tables
 KEYS = ["sample_id", "range_index"]
 
 
-def labelled_sets(t: Tables, as_of: int = REPORT_AS_OF):
+def labelled_sets(t: Tables, as_of: int = PREDICTION_AS_OF):
     """Feature rows of finished courses (training) and of the others (to predict)."""
     fm = feature_matrix(t).withColumn("vec", array_to_vector("features"))
     ends = t.course.select(F.col("id").alias("course_id"), "enddate")
@@ -56,7 +56,7 @@ def logistic_model(train: DataFrame) -> PipelineModel:
     return Pipeline(stages=[lr]).fit(train)
 
 
-def train_and_predict_at_risk(spark: SparkSession, t: Tables, as_of: int = REPORT_AS_OF,
+def train_and_predict_at_risk(spark: SparkSession, t: Tables, as_of: int = PREDICTION_AS_OF,
                               model_dir: str | None = None) -> DataFrame:
     """Fit on finished courses, save the model, and predict the latest closed range of other courses."""
     train, other = labelled_sets(t, as_of)
@@ -72,7 +72,7 @@ def train_and_predict_at_risk(spark: SparkSession, t: Tables, as_of: int = REPOR
     return p.select(*KEYS, (prob >= 0.5).cast("int").alias("prediction"), prob.alias("probability"))
 
 
-def train_and_predict_at_risk_job(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+def train_and_predict_at_risk_job(spark: SparkSession, root: str, as_of: int = PREDICTION_AS_OF) -> DataFrame:
     wd = new_run_dir(spark, "at-risk-model")
     out = train_and_predict_at_risk(spark, Tables(spark, root), as_of, os.path.join(wd, "model"))
     out.write.parquet(os.path.join(wd, "predictions"))
@@ -80,7 +80,7 @@ def train_and_predict_at_risk_job(spark: SparkSession, root: str, as_of: int = R
 
 
 def evaluate_model(spark: SparkSession, t: Tables, iterations: int = 10, share: float = 0.3,
-                   max_deviation: float = 0.02, as_of: int = REPORT_AS_OF) -> DataFrame:
+                   max_deviation: float = 0.02, as_of: int = PREDICTION_AS_OF) -> DataFrame:
     """Repeated hold-out accuracy of the at-risk model: mean, deviation and an instability flag."""
     train, _ = labelled_sets(t, as_of)
     scores = []
@@ -435,7 +435,7 @@ def kmeans_students_job(spark: SparkSession, root: str, k: int = 3, init: str =
     return kmeans_clusters(fm, k, init, seed)
 
 
-def dbscan(df: DataFrame, eps: float = 0.5, min_samples: int = 3, max_rounds: int = 200) -> DataFrame:
+def dbscan(df: DataFrame, eps: float = 0.5, min_samples: int = 3) -> DataFrame:
     """Density clusters numbered by their first core point in sample order; noise left out.
 
     Identical vectors are one weighted point; neighbours (strictly within ``eps``) are found on
@@ -454,7 +454,7 @@ def dbscan(df: DataFrame, eps: float = 0.5, min_samples: int = 3, max_rounds: in
                         .join(core.withColumnRenamed("_pid", "r__pid"), "r__pid", "left_semi")
                         .select(F.col("l__pid").alias("src"), F.col("r__pid").alias("dst")))
     labels = core.withColumn("comp", F.col("_pid"))
-    for _ in range(max_rounds):
+    while True:
         prop = (edges.join(labels.withColumnRenamed("_pid", "src"), "src")
                 .groupBy(F.col("dst").alias("_pid")).agg(F.min("comp").alias("_new")))
         step = labels.join(prop, "_pid", "left").select(

@@ -237,7 +237,7 @@ def question_inventory_job(spark: SparkSession, root: str, qtype: str | None = N
 
 # ---------------------------------------------------------------- tag cloud
 
-def subject_tags(forum_post: DataFrame, course: DataFrame, course_module: DataFrame, min_length: int = 4) -> DataFrame:
+def subject_tags(forum_post: DataFrame, course: DataFrame, course_module: DataFrame, min_length: int = 1) -> DataFrame:
     """Tag instances: each post of a course with forums is tagged with the words of its subject
     (letters only, ``min_length`` or longer, lower-cased), in the collection of the course's
     category. Rows ``(collection, tag, item)``.

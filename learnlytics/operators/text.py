@@ -34,8 +34,8 @@ def extract_text_job(spark: SparkSession, root: str) -> DataFrame:
 
 def post_tokens(forum_post: DataFrame, mode: str = "word", stop_words=None) -> DataFrame:
     """``(post_id, tokens)``: word-pattern or separator tokens of each post's text, stop words removed."""
-    text = tx.strip_tags("message")
-    toks = tx.word_tokens(text) if mode == "word" else tx.separator_tokens(tx.decode_entities(text))
+    text = tx.decode_entities(tx.strip_tags("message"))
+    toks = tx.word_tokens(text) if mode == "word" else tx.separator_tokens(text)
     return forum_post.select(F.col("id").alias("post_id"), tx.remove_words(toks, stop_words).alias("tokens"))
 
 
@@ -146,26 +146,12 @@ def bulk_replace(tables: dict[str, DataFrame], search: str, replacement: str, sk
 
 
 def bulk_replace_job(spark: SparkSession, root: str, search: str = "https://www.example.com",
-                     replacement: str = "https://learn.example.com", skip=(), shorten: bool = True) -> DataFrame:
+                     replacement: str = "https://learn.example.com", skip=(), shorten: bool = False) -> DataFrame:
     t = Tables(spark, root)
-    out = new_run_dir(spark, "bulk-replace")
-    bulk_replace({"forum_post": t.forum_post, "course_module": t.course_module}, search, replacement, skip,
-                 shorten, out)
-    parts = []
-    for table, column in REPLACEABLE:
-        if column in skip:
-            continue
-        orig = getattr(t, table).select("id", F.col(column).alias("_old"))
-        new = spark.read.parquet(os.path.join(out, table)).select("id", F.col(column).alias("new_value"))
-        parts.append(new.join(orig, "id").filter(~F.col("_old").eqNullSafe(F.col("new_value")))
-                     .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "id", "new_value"))
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
-    return res
+    return bulk_replace({"forum_post": t.forum_post, "course_module": t.course_module}, search, replacement, skip,
+                        shorten, new_run_dir(spark, "bulk-replace"))
 
 
-# DuckDB statements of the same results.
 _TEXT_SQL = ("trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace({c}, '(?is)<(script|style)[^>]*>.*?</(script|style)\\s*>', ' ', 'g'),"
              " '(?s)<!--.*?-->', ' ', 'g'), '<[^>]*>', ' ', 'g'), '[\\s\\pZ\\x{{85}}]+', ' ', 'g'))")
 
@@ -215,7 +201,7 @@ SELECT 'forum_post' AS table_name, 'message' AS column_name, id,
   replace(message, 'https://www.example.com', 'https://learn.example.com') AS new_value
 FROM forum_post WHERE contains(message, 'https://www.example.com')
 UNION ALL
-SELECT 'forum_post', 'subject', id, left(replace(subject, 'https://www.example.com', 'https://learn.example.com'), 255)
+SELECT 'forum_post', 'subject', id, replace(subject, 'https://www.example.com', 'https://learn.example.com')
 FROM forum_post WHERE contains(subject, 'https://www.example.com')
 UNION ALL
 SELECT 'course_module', 'intro', id, replace(intro, 'https://www.example.com', 'https://learn.example.com')

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from learnlytics.functions.columns import yes_no
+from learnlytics.functions.columns import utc_date, yes_no
 
 INTEGER, FLOAT, BOOLEAN, TIMESTAMP, TEXT, DATE = "integer", "float", "boolean", "timestamp", "text", "date"
 ALL_TYPES = (INTEGER, FLOAT, BOOLEAN, TIMESTAMP, TEXT, DATE)
@@ -94,7 +94,7 @@ def register_aggregation(agg: Aggregation) -> None:
 FORMATS: dict[str, Callable[[Column], Column]] = {
     "yesno": yes_no,
     "date": lambda c: F.when(c.isNull() | (c == 0), F.lit("")).otherwise(
-        F.date_format(F.timestamp_seconds(c), "yyyy-MM-dd")),
+        utc_date(c).cast("string")),
     "percent": lambda c: F.coalesce(F.concat(one_decimal(c), F.lit("%")), F.lit("")),
     "text": lambda c: c.cast("string"),
 }

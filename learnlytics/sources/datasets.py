@@ -4,6 +4,9 @@ sample per file labelled by its folder, and partitioned JDBC reads of platform t
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,16 +30,18 @@ def read_labeled_csv(spark: SparkSession, path: str, n_features: int, header: bo
 def read_labeled_files(spark: SparkSession, root: str) -> DataFrame:
     """One sample per file, labelled by the name of its folder (one level below ``root``):
     ``(label, path, text)``. Files are read whole, each in its own task."""
-    df = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
+    df = spark.read.text(f"{root.rstrip('/')}/*/*", wholetext=True)
     path = F.col("_metadata.file_path")
+    folder = re.escape(quote(urlsplit(root).path.rstrip("/")))
+    df = df.filter(path.rlike(f"{folder}/[^/]+/[^/]+$"))
     label = F.element_at(F.split(path, "/"), -2)
     return df.select(label.alias("label"), path.alias("path"), F.col("value").alias("text"))
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str, lower: int, upper: int,
-                    num_partitions: int, properties: dict | None = None, prefix: str = "mdl_") -> DataFrame:
+                    num_partitions: int, properties: dict | None = None, prefix: str = "") -> DataFrame:
     """A platform table read from its database in ``num_partitions`` parallel range queries on
-    ``partition_column`` (an id). Physical names carry the platform prefix."""
+    ``partition_column`` (an id). ``prefix`` precedes the physical names of the tables."""
     return spark.read.jdbc(url, f"{prefix}{table}", column=partition_column, lowerBound=lower, upperBound=upper,
                            numPartitions=num_partitions, properties=properties or {})
 

@@ -55,7 +55,12 @@ def run_to_end(writer, checkpoint: str) -> None:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols=()) -> None:
-    """Replace this batch's partitions under ``path``; other batches are untouched."""
+    """Replace this batch's partitions under ``path``; other batches are untouched.
+
+    An empty batch writes nothing, since a folder without data files can't be read.
+    """
+    if df.isEmpty():
+        return
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols, "batch_id").parquet(path))
