@@ -201,7 +201,11 @@ def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_sh
     path = new_run_dir(pages.sparkSession, "parsed-pages")
     pages.select("page_id", "url", host.alias("host"), _parsed(full_text("html")).alias("p")).select("page_id", "url", "host", "p.*").write.parquet(path)
     parsed = pages.sparkSession.read.parquet(path)
-    joined = parsed.join(site_templates(parsed, least_pages, least_share), F.col("host") == F.col("site"), "left")
+    # Only pages with text in containers beside the article can hold a template; the others need no shuffle.
+    inside = F.exists("blocks", lambda b: F.size(b["within"]) > 0)
+    joined = (parsed.filter(inside).join(site_templates(parsed, least_pages, least_share), F.col("host") == F.col("site"), "left")
+              .select("page_id", "url", "blocks", "templates")
+              .union(parsed.filter(~inside).select("page_id", "url", "blocks", F.lit(None).cast("array<long>"))))
     own = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["within"], F.col("templates")), F.lit(False)))
     return joined.select("page_id", "url", F.array_join(F.transform(own, lambda b: b["text"]), " ").alias("text"))
 
