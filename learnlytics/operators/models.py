@@ -331,8 +331,12 @@ def kernel_features_job(spark: SparkSession, root: str, landmarks=None, gamma: f
     return kernel_features(fm, landmarks, gamma)
 
 
-def knn_classify(train: DataFrame, test: DataFrame, k: int = 3, metric: str = "euclidean", dims: int = 2,
-                 cell: float = 0.5) -> DataFrame:
+#: The grid of the neighbour search divides the widest searched feature into this many cells.
+CELLS_PER_SIDE = 4
+
+
+def knn_classify(train: DataFrame, test: DataFrame, k: int = 3, metric: str = "euclidean",
+                 dims: int = 2) -> DataFrame:
     """Unweighted vote of the k nearest training rows (ties: earlier training row, then the
     label seen first in training order).
 
@@ -349,8 +353,11 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 3, metric: str = "e
     qv = test.select("features").distinct()
     width = len(FEATURE_NAMES)
     dims = min(dims, width)
-    lo, hi = -1.0, 1.0
-    max_reach = int(math.ceil((hi - lo) / cell)) + 1
+    ends = tv.select("features").unionByName(qv).agg(
+        *[f(F.col("features").getItem(j)) for j in range(dims) for f in (F.min, F.max)]).first()
+    span = max((ends[2 * j + 1] - ends[2 * j] for j in range(dims) if ends[2 * j] is not None), default=0.0)
+    cell = span / CELLS_PER_SIDE or 1.0
+    max_reach = CELLS_PER_SIDE + 1
     resolved = None
     pending = qv
     reach = 0

@@ -12,15 +12,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from learnlytics.config import LEVEL_COURSE, LEVEL_MODULE, new_run_dir
 from learnlytics.functions.columns import SECONDS_PER_DAY, full_name, utc_date
-from learnlytics.operators.etl import _exists, read_watermark, write_watermark
+from learnlytics.operators.etl import WATERMARK_SCHEMA, _exists, read_watermark, write_watermark
 from learnlytics.operators.grades import current_grades
 from learnlytics.operators.roles import course_roles
 from learnlytics.sources.tables import SCHEMAS, Tables
 
-LOG_COLUMNS = [f.name for f in SCHEMAS["logstore"].fields]
+RAW_LOG_SCHEMA = T.StructType([*SCHEMAS["logstore"].fields, T.StructField("event_date", T.DateType())])
 
 
 def raw_log(log: DataFrame) -> DataFrame:
@@ -29,7 +30,8 @@ def raw_log(log: DataFrame) -> DataFrame:
 
 
 def write_raw_log(log: DataFrame, path: str) -> None:
-    (raw_log(log).repartition("event_date").write.mode("overwrite")
+    """Replaces the days present in ``log``. Ranges of date and id split a busy day over several tasks."""
+    (raw_log(log).repartitionByRange("event_date", "id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
 
 
@@ -124,7 +126,7 @@ def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 def raw_log_mart_job(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(new_run_dir(spark, "raw-log"), "cp_raw_log")
     write_raw_log(Tables(spark, root).logstore, path)
-    return spark.read.parquet(path).select("id", "eventname", "component", "action", "contextlevel",
+    return spark.read.schema(RAW_LOG_SCHEMA).parquet(path).select("id", "eventname", "component", "action", "contextlevel",
                                            "contextinstanceid", "userid", "courseid", "timecreated", "event_date")
 
 
@@ -162,6 +164,27 @@ def course_activity_summary_job(spark: SparkSession, root: str) -> DataFrame:
                            os.path.join(new_run_dir(spark, "activity-summary"), "cp_course_activity_summary"))
 
 
+def _raw_log_path(spark: SparkSession, warehouse: str, process: str) -> str:
+    """The folder of the raw log mart; each watermark without a date starts a new one."""
+    path, start = os.path.join(warehouse, "etl_watermarks"), 0
+    if _exists(spark, path):
+        rows = spark.read.schema(WATERMARK_SCHEMA).parquet(path).filter(
+            (F.col("process_name") == process) & F.col("last_date").isNull())
+        start = rows.agg(F.coalesce(F.max("run_seq"), F.lit(0))).first()[0]
+    return os.path.join(warehouse, "cp_raw_log", f"v{start:06d}")
+
+
+def clean_course_performance(spark: SparkSession, warehouse: str, process: str = "course_performance",
+                             run_time: dt.datetime | None = None) -> DataFrame:
+    """Makes the next run load everything anew, as a first run does; returns the emptied watermark.
+
+    One appended watermark row does it, so a stop cannot leave the marts half cleaned. The files of
+    earlier runs stay until the warehouse's owner removes them; no later run reads them.
+    """
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    return write_watermark(spark, warehouse, process, None, None, run_time, read_watermark(spark, warehouse, process))
+
+
 def course_performance_etl(spark: SparkSession, tables: Tables, warehouse: str, process: str = "course_performance",
                            lookback_days: int = 1, run_time: dt.datetime | None = None,
                            export_format: str | None = None) -> DataFrame:
@@ -173,14 +196,14 @@ def course_performance_etl(spark: SparkSession, tables: Tables, warehouse: str,
     ('csv' or 'json') each mart is also exported beside it.
     """
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-    raw_path = os.path.join(warehouse, "cp_raw_log")
+    raw_path = _raw_log_path(spark, warehouse, process)
     wm = read_watermark(spark, warehouse, process)
     log = tables.logstore
     if wm is not None and wm["last_date"] is not None:
         start = wm["last_date"] - dt.timedelta(days=lookback_days)
         log = log.filter(F.col("timecreated") >= (start - dt.date(1970, 1, 1)).days * SECONDS_PER_DAY)
     write_raw_log(log, raw_path)
-    raw = spark.read.parquet(raw_path).select(*LOG_COLUMNS, "event_date")
+    raw = spark.read.schema(RAW_LOG_SCHEMA).parquet(raw_path)
     seq = (wm["run_seq"] + 1) if wm is not None else 1
     version = os.path.join(warehouse, "cp_versions", f"v{seq:06d}")
     marts = {

@@ -38,8 +38,8 @@ STATEMENT = ("id string, actor struct<objectType: string, name: string, account:
 def _attachment_ok(a):
     def has(key):
         return F.get_json_object(a, f"$.{key}").isNotNull()
-    return (has("usageType") & has("display") & has("contentType") & has("sha2")
-            & a.rlike(r'"length"\s*:\s*-?[0-9]'))
+    length = F.from_json(a, "length double", {"allowNonNumericNumbers": "false"})["length"]
+    return has("usageType") & has("display") & has("contentType") & has("sha2") & length.isNotNull()
 
 
 def validate_statements(df: DataFrame, payload: str = "payload") -> DataFrame:

@@ -65,6 +65,12 @@ def test_least_squares_and_metrics(spark):
     assert math.isclose(m.mse, (0.25 + 0 + 1 + 1) / 4) and math.isclose(m.median_ae, 0.75) and m.max_error == 1.0
 
 
+def test_knn_answers_far_from_the_usual_range(spark):
+    train = samples(spark, [([0.0] * 7, 0), ([100.0] * 7, 1)])
+    test = samples(spark, [([90.0] * 7, 0), ([-500.0] * 7, 0)])
+    assert {r.sample_id: r.prediction for r in md.knn_classify(train, test, k=1).collect()} == {"s000": 1, "s001": 0}
+
+
 def test_knn_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     train_rows = [(list(np.round(rng.uniform(-1, 1, 7), 1)), int(rng.integers(0, 2))) for _ in range(60)]

@@ -38,3 +38,20 @@ def test_etl_marts_equal_their_jobs(spark):
     assert_same(spark.read.parquet(os.path.join(version, "cp_student_resource_access")),
                 pf.STUDENT_RESOURCE_ACCESS_SQL, root)
     assert os.path.isdir(os.path.join(version, "export", "cp_course_summary"))
+
+
+def test_clean_then_run_equals_a_first_run(spark):
+    """After a clean, days that the log no longer holds are gone from the marts."""
+    root = data_root("odd")
+    wh = tempfile.mkdtemp(prefix="cp-clean-")
+    t = Tables(spark, root)
+    later = t.logstore.filter("timecreated >= 1710000000")
+    first = pf.course_performance_etl(spark, t, wh).collect()[0]
+    cleaned = pf.clean_course_performance(spark, wh).collect()[0]
+    assert cleaned.last_date is None and cleaned.last_timecreated is None
+    shorter = Tables(spark, root)
+    shorter.logstore = later
+    again = pf.course_performance_etl(spark, shorter, wh).collect()[0]
+    assert again.last_date == first.last_date
+    mart = spark.read.parquet(os.path.join(wh, "cp_versions", "v000003", "cp_student_resource_access"))
+    assert sorted(mart.collect()) == sorted(pf.student_resource_access(later).collect())

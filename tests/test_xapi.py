@@ -33,6 +33,7 @@ CASES = [
     (9, _case(object={"definition": {"interactionType": "essay"}}), ["invalid_interaction_type"]),
     (10, _case(attachments=[{"usageType": "u", "display": {}, "contentType": "c", "length": "12", "sha2": "x"}]),
      ["invalid_attachment"]),
+    (13, _case(attachments=[{"usageType": "u", "display": {"length": 3}, "contentType": "c", "sha2": "x"}]), ["invalid_attachment"]),
     (11, _case(actor={"objectType": "Group"}, attachments=[{"usageType": "u"}]), ["invalid_attachment"]),
     (12, _case(actor=None, object={"objectType": "Agent", "definition": {"interactionType": "bad"}}),
      ["missing_actor", "invalid_interaction_type"]),
