@@ -1,9 +1,9 @@
 """Main text of web pages, with the templates of their sites removed.
 
-Each page is parsed once. The subtrees of its containers (lists, sections, boxes) are hashed by their tags and text,
-and Spark counts per host under how many different contents each one stands. A subtree that recurs is part of the
-site's template and is deleted. Elements that say by name what they are, such as menus and footers, are left out on
-every page, which also covers sites with few pages.
+The subtrees of all block elements are hashed by their tags and text, and Spark counts per host under how many different
+contents each one stands. A subtree that recurs is part of the site's template and is deleted, wherever it stands.
+Elements that say by name what they are, such as menus and footers, are left out on every page, which also covers sites
+with few pages.
 """
 
 from __future__ import annotations
@@ -17,147 +17,168 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StringType
 
-from learnlytics.config import new_run_dir
 from learnlytics.llm.documents import full_text, read_table
 
-#: A subtree is a template if it stands under so many different contents of its host, and under this share of them.
+#: A container is a template if it stands under so many different contents of its host.
 LEAST_PAGES = 5
-LEAST_SHARE = 0.02
+#: A single paragraph, heading or list item needs more, since short ones recur by chance.
+LEAST_PAGES_SINGLE = 10
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements without text of the page.
-SILENT = frozenset("head title noscript template svg math iframe object canvas audio video select datalist button".split())
-#: Elements that are never the article.
-ASIDE = frozenset("nav aside footer form menu dialog".split())
+SILENT = frozenset("title noscript template svg math iframe object canvas audio video select datalist button".split())
+#: Elements that aren't the article.
+ASIDE = frozenset("nav aside footer menu dialog".split())
 CONTAINERS = frozenset("article aside details dialog div dl fieldset figure footer form header main menu nav ol section table ul".split())
 #: Elements that begin and end a block of text.
 BLOCKS = CONTAINERS | frozenset("address blockquote body br caption center dd dt figcaption h1 h2 h3 h4 h5 h6 hr html legend li option p pre summary tbody td tfoot th thead tr".split())
 #: An opening tag closes an open element of these, up to the nearest container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
           **dict.fromkeys((CONTAINERS | set("address blockquote h1 h2 h3 h4 h5 h6 hr p pre".split())), {"p"})}
-#: Words in class, id or role that mark menus, headers, footers, sidebars, notices, adverts, forms and comments.
-NAMES = frozenset("""ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog disclaimer discussion disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices
-    notification pager pagination popup promo promoted promotion recommended related replies respond search share sharing sidebar signup skip social
-    sponsor sponsored subscribe subscription toolbar topbar widget widgets""".split())
+#: Classes, ids and roles of menus, footers and comments, which may well have more text than the article.
+ASIDE_NAMES = frozenset("""breadcrumb breadcrumbs comment comments comment-list comments-area contentinfo discussion disqus disqus_thread footer main-menu
+    main-navigation menu nav navbar navigation pager pagination replies respond site-footer site-navigation skip skip-link toolbar topbar""".split())
+#: Classes, ids and roles of headers, sidebars, notices, adverts and forms.
+NAMES = frozenset("""ad ads adsense advert advertisement adverts alert banner complementary consent cookie cookies cookie-banner cookie-consent cookie-notice
+    dialog disclaimer gdpr masthead modal newsletter notice notices notification popup promo promoted promotion recommended related related-articles
+    related-posts search search-form share share-buttons sharing sidebar signup site-header social social-links sponsor sponsored subscribe subscription
+    widget widgets widget-area""".split())
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|textarea)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/a-zA-Z][^>]*(?:>|\Z)""", re.S | re.I)
-NAMED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""", re.I)
-WORD = re.compile(r"[a-z]+")
+NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""", re.I)
+QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)", re.I)
+#: How surely an element isn't the article: it may be one, unless it holds the main heading or most of the text, unless it holds both, surely.
+NO, LIKELY, NAMED_SO, HIDES = range(4)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "aside", "hash", "text", "title")
+    __slots__ = ("tag", "parent", "aside", "hash", "text", "titles", "silent", "ended", "out", "kept", "first", "last")
 
-    def __init__(self, tag: str, parent: Element | None, aside: bool):
+    def __init__(self, tag: str, parent: Element | None, aside: int = NO, silent: bool = False, ended: bool = True):
         self.tag, self.parent, self.aside = tag, parent, aside
         self.hash, self.text = blake2b(tag.encode(), digest_size=8), 0
-        #: Number of the last main heading inside.
-        self.title = 0
+        #: The main headings inside, by number.
+        self.titles = range(0)
+        #: Whether its text is none of the page's, and whether it has an end tag.
+        self.silent, self.ended = silent, ended
+        #: Whether it is left out, the length of its text that isn't, and its first and last block in the page's text.
+        self.out, self.kept, self.first, self.last = False, 0, -1, -1
 
     def key(self) -> int:
         return int.from_bytes(self.hash.digest(), "little", signed=True)
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
-    if tag in ASIDE:
-        return True
-    if tag in ("body", "html", "main") or not attributes:
-        return False
-    return any(not NAMES.isdisjoint(WORD.findall(value.lower())) for _, value in NAMED.findall(attributes)) or bool(re.search(r"(?i)(?:^|\s)hidden(?:[\s=]|$)", attributes))
+def _aside(tag: str, attributes: str) -> int:
+    if tag in ("body", "html", "main"):
+        return NO
+    if attributes and HIDDEN.search(QUOTED.sub("", attributes)):
+        return HIDES
+    names = {name for value in NAMED.findall(attributes) for name in value.strip("\"'").lower().split()} if attributes else set()
+    if tag in ASIDE or not ASIDE_NAMES.isdisjoint(names):
+        return NAMED_SO
+    return LIKELY if tag in ("form", "header") or not NAMES.isdisjoint(names) else NO
 
 
-def parse_page(html: str) -> tuple[int, list[int], list[tuple[str, list[int]]]]:
-    """Hash of the page's main content, hashes of all its containers, and its blocks of text.
+def _with_end_tag(tokens: list[re.Match]) -> set[int]:
+    """Where the silent elements start that have an end tag of their own."""
+    starts, ended = {}, set()
+    for token in tokens:
+        tag = (token[3] or "").lower()
+        if tag in SILENT:
+            if not token[2]:
+                starts.setdefault(tag, []).append(token.start())
+            elif starts.get(tag):
+                ended.add(starts[tag].pop())
+    return ended
 
-    The heading and the longest block stand for the content, so that it is the same for all copies of an article.
-    A block comes with the hashes of the containers between it and the element that holds the article.
-    Blocks in elements that are named as something else are left out.
-    """
-    top = Element("html", None, False)
-    open_, containers, blocks, part = [top], [], [], []
+
+def _read(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
+    """All block elements, parents first, and all blocks of text with the elements they stand in."""
+    top = Element("html", None)
+    open_, elements, blocks, part = [top], [top], [], []
     at = silent = titles = 0
+    tokens = list(TOKEN.finditer(html))
+    ended = _with_end_tag(tokens)
 
     def flush() -> None:
         text = " ".join("".join(part).split())
         part.clear()
         if text:
-            blocks.append((open_[-1], text))
-            open_[-1].text += len(text)
-            open_[-1].hash.update(text.encode())
+            element = next(e.parent for e in open_ if e.silent) if silent else open_[-1]
+            blocks.append((element, text))
+            element.text += len(text)
+            element.hash.update(text.encode())
 
     def close() -> None:
+        nonlocal silent
         element = open_.pop()
-        if element.tag in CONTAINERS and element.text:
-            containers.append(element)
+        silent -= element.silent
         parent = open_[-1]
-        parent.text += element.text
-        parent.title = max(parent.title, element.title)
-        parent.hash.update(element.hash.digest())
+        if element.text:
+            parent.text += element.text
+            parent.hash.update(element.hash.digest())
+        if element.titles:
+            parent.titles = range(parent.titles.start if parent.titles else element.titles.start, element.titles.stop)
+
+    def close_to(depth: int) -> None:
+        # A silent element and what is in it don't part the text around them.
+        if not silent or not any(e.silent for e in open_[:depth + 1]):
+            flush()
+        while len(open_) > depth:
+            close()
 
-    for token in TOKEN.finditer(html):
+    for token in tokens:
         if not silent and token.start() > at:
             part.append(unescape(html[at:token.start()]))
         at = token.end()
         tag = (token[3] or "").lower()
         if not tag:
             continue
-        if tag in SILENT:
-            silent = max(0, silent + (-1 if token[2] else 0 if token[4].endswith("/") else 1))
+        # Without an end tag, a silent element ends where the next block begins or the one around it ends.
+        while not open_[-1].ended and tag in BLOCKS and tag != "option":
+            close()
+        if not open_[-1].ended and tag not in SILENT:
             continue
-        if tag == "body":
-            silent = 0
-        if silent:
+        if tag in SILENT:
+            if token[2]:
+                depth = next((k for k in range(len(open_) - 1, 0, -1) if open_[k].tag == tag), 0)
+                if depth:
+                    close_to(depth)
+            elif not token[4].endswith("/"):
+                open_.append(Element(tag, open_[-1], silent=True, ended=token.start() in ended))
+                silent += 1
             continue
-        if tag in BLOCKS:
+        if tag in BLOCKS and not silent:
             flush()
-        if tag in VOID or tag in ("html", "body") or tag not in BLOCKS and not _is_aside(tag, token[4]) and not token[2]:
+        aside = NO if token[2] else _aside(tag, token[4])
+        if tag in VOID or tag in ("html", "body", "head") or tag not in BLOCKS and aside == NO and not token[2]:
             continue
         if token[2]:
             depth = next((k for k in range(len(open_) - 1, 0, -1) if open_[k].tag == tag), 0)
             if depth:
-                flush()
-                while len(open_) > depth:
-                    close()
+                close_to(depth)
             continue
-        flush()
+        if not silent:
+            flush()
         shut = CLOSES.get(tag, ())
         for k in range(len(open_) - 1, 0, -1):
             if open_[k].tag in shut:
-                while len(open_) > k:
-                    close()
+                close_to(k)
                 break
-            if open_[k].tag in CONTAINERS:
+            if open_[k].tag in CONTAINERS or open_[k].silent:
                 break
-        open_.append(Element(tag, open_[-1], _is_aside(tag, token[4])))
-        if tag == "h1":
+        open_.append(Element(tag, open_[-1], aside))
+        elements.append(open_[-1])
+        if tag == "h1" and not silent:
             titles += 1
-            open_[-1].title = titles
+            open_[-1].titles = range(titles, titles + 1)
     if not silent and at < len(html):
         part.append(unescape(html[at:]))
-    flush()
-    while len(open_) > 1:
-        close()
-
-    def outside(element: Element) -> bool:
-        return any(e.aside for e in _line(element))
-
-    holders = [e for e in containers if e.tag == "article" and not outside(e)] or [e for e in containers if e.tag == "main"] or [top]
-    kept, heading = [], ""
-    for element, text in blocks:
-        line, holder = [], None
-        for e in _line(element):
-            if e in holders:
-                holder = e
-                break
-            line.append(e)
-        # A header belongs to the article if it holds the last main heading; the site's own name may be one, too.
-        if holder is not None and not any(e.aside or e.tag == "header" and (not e.title or e.title < titles) for e in line):
-            heading = text if element.tag == "h1" else heading
-            kept.append((text, [e.key() for e in line if e.tag in CONTAINERS and not (e.title and e.title == titles)]))
-    content = blake2b("\n".join([heading, max((text for text, _ in kept), key=len, default="")]).encode(), digest_size=8)
-    return int.from_bytes(content.digest(), "little", signed=True), sorted({e.key() for e in containers if e not in holders}), kept
+    close_to(1)
+    return elements, blocks
 
 
 def _line(element: Element | None) -> Iterator[Element]:
@@ -167,47 +188,128 @@ def _line(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-PARSED = pa.struct([("content", pa.int64()), ("containers", pa.list_(pa.int64())),
-                    ("blocks", pa.list_(pa.struct([("text", pa.string()), ("within", pa.list_(pa.int64()))])))])
+def _site_header(element: Element) -> bool:
+    """Whether it stands in a header that is neither an article's nor the main part's."""
+    tags = [e.tag for e in _line(element)]
+    return "header" in tags and "article" not in tags and "main" not in tags
+
 
+def _main_heading(elements: list[Element], blocks: list[tuple[Element, str]]) -> Element | None:
+    """Of the first-level headings, the one followed by most text; the site's name and those of menus only if there is no other."""
+    found = [e for e in elements if e.tag == "h1" and e.titles and e.text]
+    found = [e for e in found if all(x.aside < NAMED_SO for x in _line(e))] or found
+    found = [e for e in found if not _site_header(e)] or found
+    if len(found) < 2:
+        return found[0] if found else None
+    lengths, at = dict.fromkeys(found, 0), None
+    for element, text in blocks:
+        if element in lengths:
+            at = element
+        elif at and not any(e.aside for e in _line(element)):
+            lengths[at] += len(text)
+    return max(reversed(found), key=lengths.get)
 
-@F.arrow_udf(from_arrow_type(PARSED))
-def _parsed(pages: pa.Array) -> pa.Array:
+
+def parse_page(html: str) -> tuple[int, list[tuple[int, bool, int, int]], list[str]]:
+    """Hash of the page's main content, its subtrees, and its blocks of text.
+
+    A subtree is given by its hash, whether it is a container, and its first and last block, which are -1 if none of its
+    blocks is in the text. An element whose only content is another one of its kind isn't listed, since the inner one
+    recurs as often. Those with the main heading aren't either.
+
+    The heading and the longest block stand for the content, so that it is the same for all copies of an article.
+    Without a heading of its own, a page's whole text does: its longest block may be a notice of the site.
+    """
+    elements, blocks = _read(html)
+    top, heading = elements[0], _main_heading(elements, blocks)
+
+    def holds_heading(element: Element) -> bool:
+        return heading is not None and heading.titles.start in element.titles
+
+    for e in elements[1:]:
+        signs = holds_heading(e) + (2 * e.text > top.text)
+        own_header = e.tag == "header" and e.titles and not _site_header(e)
+        e.out = e.tag != "main" and (e.parent.out or e.aside > signs and not own_header)
+    for element, text in blocks:
+        if not element.out:
+            for e in _line(element):
+                e.kept += len(text)
+    articles = [e for e in elements if e.tag == "article" and e.kept and not e.out]
+    if not any(holds_heading(e) or 2 * e.kept >= top.kept for e in articles):
+        articles = []
+    holders = set(articles or [e for e in elements if e.tag == "main" and e.kept] or [top])
+    texts = []
+    for element, text in blocks:
+        line = list(_line(element))
+        if not element.out and not holders.isdisjoint(line):
+            for e in line:
+                e.first, e.last = len(texts) if e.first < 0 else e.first, len(texts)
+            texts.append(text)
+    wrappers = {e.parent for e in elements[1:] if e.text and e.text == e.parent.text and (e.tag in CONTAINERS or e.parent.tag not in CONTAINERS)}
+    subtrees = [(e.key(), e.tag in CONTAINERS, e.first, e.last) for e in elements[1:] if e.text and e not in wrappers and not holds_heading(e)]
+    if heading and heading.first >= 0 and not _site_header(heading):
+        content = [" ".join(texts[heading.first:heading.last + 1]), max(texts, key=len)]
+    else:
+        content = ["", *texts]
+    return int.from_bytes(blake2b("\n".join(content).encode(), digest_size=8).digest(), "little", signed=True), subtrees, texts
+
+
+RANGES = pa.list_(pa.struct([("hash", pa.int64()), ("container", pa.bool_()), ("first", pa.int32()), ("last", pa.int32())]))
+HASHED = pa.struct([("content", pa.int64()), ("subtrees", RANGES)])
+
+
+@F.arrow_udf(from_arrow_type(HASHED))
+def _hashed(pages: pa.Array) -> pa.Array:
     out = []
     for html in pages.to_pylist():
-        content, containers, blocks = parse_page(html or "")
-        out.append({"content": content, "containers": containers, "blocks": [{"text": t, "within": w} for t, w in blocks]})
-    return pa.array(out, PARSED)
+        content, subtrees, _ = parse_page(html)
+        out.append({"content": content, "subtrees": [{"hash": h, "container": c, "first": a, "last": b} for h, c, a, b in subtrees]})
+    return pa.array(out, HASHED)
+
+
+@F.arrow_udf(StringType())
+def _lines(pages: pa.Array) -> pa.Array:
+    """The blocks of text, one a line."""
+    return pa.array(["\n".join(parse_page(html)[2]) for html in pages.to_pylist()], pa.string())
+
+
+@F.arrow_udf(StringType())
+def _without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+    """The lines outside the dropped ranges, joined by spaces."""
+    out = []
+    for text, ranges in zip(texts.to_pylist(), dropped.to_pylist()):
+        lines, kept, at = text.split("\n"), [], 0
+        for r in sorted(ranges or [], key=lambda r: r["first"]):
+            kept += lines[at:r["first"]]
+            at = max(at, r["last"] + 1)
+        out.append(" ".join(kept + lines[at:]))
+    return pa.array(out, pa.string())
 
 
-def site_templates(parsed: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
-    """(site, templates): the hashes of the subtrees that recur on each host.
+def site_templates(subtrees: DataFrame, least_pages: int = LEAST_PAGES, least_single: int = LEAST_PAGES_SINGLE) -> DataFrame:
+    """(subtree): those that stand under enough different contents, from rows of ``subtree``, ``container`` and ``content``.
 
     Pages with the same main content count once, so that copies of an article don't turn its parts into a template.
-    The share bounds the list of a host, however many pages it has.
     """
-    contents = parsed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("all"))
-    seen = parsed.select("host", "content", F.explode("containers").alias("subtree")).distinct().groupBy("host", "subtree").agg(F.count("*").alias("pages"))
-    often = seen.filter(F.col("pages") >= least_pages).join(contents, "host").filter(F.col("pages") >= least_share * F.col("all"))
-    return often.groupBy(F.col("host").alias("site")).agg(F.collect_set("subtree").alias("templates"))
+    counts = subtrees.select("subtree", "container", "content").distinct().groupBy("subtree", "container").count()
+    return counts.filter(F.col("count") >= F.when(F.col("container"), least_pages).otherwise(least_single)).select("subtree")
 
 
-def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_single: int = LEAST_PAGES_SINGLE) -> DataFrame:
     """page_id, url and the main text of every page: its blocks in order, joined by one space.
 
     Null or empty pages, and pages without an article, have an empty text. Pages without a host form one site.
+    Pages are parsed anew for the counts and for the texts, which takes less room than to keep what was parsed.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url"), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
-    path = new_run_dir(pages.sparkSession, "parsed-pages")
-    pages.select("page_id", "url", host.alias("host"), _parsed(full_text("html")).alias("p")).select("page_id", "url", "host", "p.*").write.parquet(path)
-    parsed = pages.sparkSession.read.parquet(path)
-    # Only pages with text in containers beside the article can hold a template; the others need no shuffle.
-    inside = F.exists("blocks", lambda b: F.size(b["within"]) > 0)
-    joined = (parsed.filter(inside).join(site_templates(parsed, least_pages, least_share), F.col("host") == F.col("site"), "left")
-              .select("page_id", "url", "blocks", "templates")
-              .union(parsed.filter(~inside).select("page_id", "url", "blocks", F.lit(None).cast("array<long>"))))
-    own = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["within"], F.col("templates")), F.lit(False)))
-    return joined.select("page_id", "url", F.array_join(F.transform(own, lambda b: b["text"]), " ").alias("text"))
+    page = F.xxhash64("page_id", "url", full_text("html"))
+    subtrees = (pages.select(page.alias("page"), host.alias("host"), _hashed(full_text("html")).alias("p"))
+                .select("page", "host", "p.content", F.explode("p.subtrees").alias("s"))
+                .select("page", "content", F.xxhash64("host", "s.hash").alias("subtree"), "s.container", "s.first", "s.last"))
+    dropped = (subtrees.filter("first >= 0").join(site_templates(subtrees, least_pages, least_single), "subtree", "left_semi")
+               .groupBy("page").agg(F.collect_set(F.struct("first", "last")).alias("dropped")))
+    texts = pages.select("page_id", "url", page.alias("page"), _lines(full_text("html")).alias("lines"))
+    return texts.join(dropped, "page", "left").select("page_id", "url", _without("lines", "dropped").alias("text"))
 
 
 def main_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -44,3 +44,19 @@ def test_recurring_subtrees_go_and_articles_stay(spark):
     assert all(rows[k] == f"Title {k} Text & bold {k} Two lines" for k in range(8))
     assert all(rows[100 + k] == f"box {k} Title 0 Copied" for k in range(8))
     assert [rows[k] for k in range(200, 204)] == ["", "plain & text", "a", "cut"]
+
+
+def texts(spark, pages: dict) -> dict:
+    rows = spark.createDataFrame([(k, f"http://s.example/{k}", html) for k, html in pages.items()], "page_id long, url string, html string")
+    return {r.page_id: r.text for r in page_text.extract_main_text(rows).collect()}
+
+
+def main_text(html: str) -> str:
+    return " ".join(page_text.parse_page(html)[2])
+
+
+def test_notices_inside_articles_go_if_they_recur(spark):
+    found = texts(spark, {k: f"<article><h1>Title {k}</h1><p>Story {k}</p><p>Subscribe for more</p><p>End {k}</p></article>" for k in range(12)})
+    assert found == {k: f"Title {k} Story {k} End {k}" for k in range(12)}
+    few = texts(spark, {k: f"<article><h1>Title {k}</h1><p>Story {k}</p><p>Subscribe for more</p></article>" for k in range(4)})
+    assert few == {k: f"Title {k} Story {k} Subscribe for more" for k in range(4)}
