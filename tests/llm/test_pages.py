@@ -60,3 +60,11 @@ def test_notices_inside_articles_go_if_they_recur(spark):
     assert found == {k: f"Title {k} Story {k} End {k}" for k in range(12)}
     few = texts(spark, {k: f"<article><h1>Title {k}</h1><p>Story {k}</p><p>Subscribe for more</p></article>" for k in range(4)})
     assert few == {k: f"Title {k} Story {k} Subscribe for more" for k in range(4)}
+
+
+def test_only_whole_names_mark_what_is_not_the_article():
+    for start in ('<div class="layout has-sidebar">', '<article class="post category-social tag-search">', '<section id="related-work">'):
+        assert main_text(f"{start}<h1>Title</h1><p>Story") == "Title Story"
+    assert main_text('<p>A long story</p><div class="box sidebar">Links</div><div id=comments>Nice, and longer than the story is</div>') == "A long story"
+    assert main_text('<nav>Home</nav><form id=search><h1>Title</h1><p>Story</p></form><div class=widget>Links</div>') == "Title Story"
+    assert main_text("<p>By me</p><div class=widget><p>The story has most of the text</div>") == "By me The story has most of the text"
