@@ -68,3 +68,8 @@ def test_only_whole_names_mark_what_is_not_the_article():
     assert main_text('<p>A long story</p><div class="box sidebar">Links</div><div id=comments>Nice, and longer than the story is</div>') == "A long story"
     assert main_text('<nav>Home</nav><form id=search><h1>Title</h1><p>Story</p></form><div class=widget>Links</div>') == "Title Story"
     assert main_text("<p>By me</p><div class=widget><p>The story has most of the text</div>") == "By me The story has most of the text"
+
+
+def test_a_box_goes_however_many_pages_its_host_has(spark):
+    pages = {k: f"<h1>Title {k}</h1><p>Story {k}</p>" + "<div>Box</div>" * (k < 5) for k in range(400)}
+    assert texts(spark, pages) == {k: f"Title {k} Story {k}" for k in range(400)}
