@@ -73,3 +73,11 @@ def test_only_whole_names_mark_what_is_not_the_article():
 def test_a_box_goes_however_many_pages_its_host_has(spark):
     pages = {k: f"<h1>Title {k}</h1><p>Story {k}</p>" + "<div>Box</div>" * (k < 5) for k in range(400)}
     assert texts(spark, pages) == {k: f"Title {k} Story {k}" for k in range(400)}
+
+
+def test_teasers_in_articles_do_not_replace_the_story(spark):
+    cards = "".join(f"<article><h3>Other {k}</h3></article>" for k in range(3))
+    assert main_text(f"<main><h1>Title</h1><p>The story is here</p></main>{cards}") == "Title The story is here"
+    assert main_text(f"<div><h1>Title</h1><p>The story is here</p></div>{cards}").startswith("Title The story is here")
+    found = texts(spark, {k: f"<div><h1>Title {k}</h1><p>Story {k}</p></div>{cards}" for k in range(6)})
+    assert found == {k: f"Title {k} Story {k}" for k in range(6)}
