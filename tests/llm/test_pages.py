@@ -81,3 +81,11 @@ def test_teasers_in_articles_do_not_replace_the_story(spark):
     assert main_text(f"<div><h1>Title</h1><p>The story is here</p></div>{cards}").startswith("Title The story is here")
     found = texts(spark, {k: f"<div><h1>Title {k}</h1><p>Story {k}</p></div>{cards}" for k in range(6)})
     assert found == {k: f"Title {k} Story {k}" for k in range(6)}
+
+
+def test_elements_without_end_tags_do_not_hide_the_text():
+    assert main_text("<head><title>t</title><meta charset=utf-8><h1>Title</h1><p>Story") == "Title Story"
+    for tag in ("button", "svg", "object", "select", "noscript"):
+        assert main_text(f"<body><h1>Title</h1><div><{tag}>x</div><p>Story</p><{tag}>y<p>More</p><{tag}>z</{tag}></body>") == "Title Story More"
+    assert main_text("<p>One <svg><title>icon</title><g></g></svg>two <button><div>x</div></button>three</p>") == "One two three"
+    assert main_text("<div><button>x<div>y</div></div><p>Story</p>") == "y Story"
