@@ -89,3 +89,10 @@ def test_elements_without_end_tags_do_not_hide_the_text():
         assert main_text(f"<body><h1>Title</h1><div><{tag}>x</div><p>Story</p><{tag}>y<p>More</p><{tag}>z</{tag}></body>") == "Title Story More"
     assert main_text("<p>One <svg><title>icon</title><g></g></svg>two <button><div>x</div></button>three</p>") == "One two three"
     assert main_text("<div><button>x<div>y</div></div><p>Story</p>") == "y Story"
+
+
+def test_a_long_notice_does_not_stand_for_the_content(spark):
+    notice = "<div>All rights reserved, and many more words than any item has</div>"
+    for start in ("", "<header><h1>Site</h1></header>"):
+        found = texts(spark, {k: f"{start}<p>Item {k}</p>{notice}<div>Another notice of the same site</div>" for k in range(6)})
+        assert {k: t.removeprefix("Site ") for k, t in found.items()} == {k: f"Item {k}" for k in range(6)}
