@@ -155,6 +155,21 @@ def test_quiz_bursts_match_sequential_rule_across_files(spark):
     assert got == want
 
 
+def test_late_quiz_submissions_are_reported_and_repaired(spark):
+    base, landing = _landing(spark)
+    markers, out, ckpt = (os.path.join(base, n) for n in ("markers", "out", "ck"))
+    first = [(1, 201, 10 * DAY), (2, 202, 10 * DAY), (3, 201, 3000)]
+    late = [(4, 201, 100), (5, 201, 3800), (6, 202, 10 * DAY + 60)]
+    for name, part in (("p1", first), ("p2", late)):
+        _land(spark, landing, name, [_row(i, T0 + t, event=SUBMITTED, module=quiz) for i, quiz, t in part])
+        quiz_refresh.stream_quiz_refresh(spark, landing, markers, out, ckpt)
+    quiz_refresh.flush_open_bursts(spark, markers)
+    quiz_refresh.stream_quiz_refresh(spark, landing, markers, out, ckpt)
+    assert [(r.quiz, str(r.late_date)) for r in quiz_refresh.late_quizzes(spark, out).collect()] == [(201, "2024-06-01")]
+    got = quiz_refresh.repaired_bursts(spark, spark.read.parquet(landing), out).collect()
+    assert sorted(map(tuple, got)) == _bursts_brute([(quiz, T0 + t) for _, quiz, t in first + late])
+
+
 def test_table_stream_reads_a_single_file(spark):
     base = tempfile.mkdtemp(prefix="stream-file-")
     path = os.path.join(base, "log.parquet")
