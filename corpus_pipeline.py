@@ -1,6 +1,6 @@
 """From raw documents to training sequences: each stage reads what its predecessor kept.
 
-Languages are identified and texts without one dropped; of equal texts and then of alike ones a single document stays;
+Languages are identified and texts without any dropped; of equal texts and then of alike ones a single document stays;
 secrets are masked; and the rest is packed into sequences. All stages but the last return the columns of the documents.
 """
 
@@ -17,15 +17,21 @@ from learnlytics.llm.near_duplicates import find_near_duplicates
 from learnlytics.llm.packing import pack_documents
 from learnlytics.llm.secret_scan import mask_secrets
 
-#: A document goes if its most probable language is less probable than this.
-LEAST_SCORE = 0.3
+#: A document goes if the languages of its parts are less sure than this, on average.
+LEAST_SURENESS = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters or without a recognisable language."""
-    language = language_function(spark, train_language_network(docs))
+    """Drops documents without letters or without recognisable languages.
+
+    Without labelled documents to learn from, all documents with letters stay.
+    """
+    network = train_language_network(docs)
+    if not network.labels:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    language = language_function(spark, network)
     found = docs.select(F.struct("*").alias("row"), language("text").alias("found"))
-    return found.filter((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= LEAST_SCORE)).select("row.*")
+    return found.filter((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.sureness") >= LEAST_SURENESS)).select("row.*")
 
 
 def _without(docs: DataFrame, dropped: DataFrame, digest) -> DataFrame:

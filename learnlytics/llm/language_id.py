@@ -138,13 +138,14 @@ def train_language_network(documents: DataFrame, sample: int = SAMPLE) -> ByteNe
     return ByteNetwork(labels).fit(np.concatenate([windows_of(c) for c in cut]), np.array([labels.index(r.lang) for r in rows]))
 
 
-PREDICTED = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
+PREDICTED = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("sureness", pa.float64())])
 
 
 def language_function(spark: SparkSession, network: ByteNetwork):
-    """A column function that gives a whole text's language and its probability.
+    """A column function that gives a whole text's language, its probability, and how surely its windows are recognised.
 
-    A text that is null or has no letter has the language ``und`` with score 0.
+    The sureness is the mean over the windows of their best probability, whichever language that is, so that a text in
+    several languages has a high one. A text that is null or has no letter has the language ``und`` with score 0.
     """
     shared = spark.sparkContext.broadcast(network)
 
@@ -156,7 +157,7 @@ def language_function(spark: SparkSession, network: ByteNetwork):
             out = []
             for text in texts.to_pylist():
                 if not model.labels or text is None or not any(map(str.isalpha, text)):
-                    out.append({"lang_pred": UNKNOWN, "score": 0.0})
+                    out.append({"lang_pred": UNKNOWN, "score": 0.0, "sureness": 0.0})
                     continue
                 windows = windows_of(text.encode())
                 chances = model.predict(windows, tables)
@@ -164,7 +165,8 @@ def language_function(spark: SparkSession, network: ByteNetwork):
                 weights = np.ones(len(windows))
                 weights[-1] = np.count_nonzero(windows[-1]) / WINDOW or 1
                 mean = weights @ chances / weights.sum()
-                out.append({"lang_pred": model.labels[int(mean.argmax())], "score": min(1.0, float(mean.max()))})
+                out.append({"lang_pred": model.labels[int(mean.argmax())], "score": min(1.0, float(mean.max())),
+                            "sureness": min(1.0, float(weights @ chances.max(1) / weights.sum()))})
             yield pa.array(out, PREDICTED)
 
     return language
