@@ -270,16 +270,3 @@ def enrich_with_user(df: DataFrame, account: DataFrame, key: str = "userid", pre
     names = account.select(F.col("id").alias(key), F.col("firstname").alias(f"{prefix}firstname"),
                            F.col("lastname").alias(f"{prefix}lastname"), F.col("email").alias(f"{prefix}email"))
     return df.join(names, key, "left")
-
-
-def enrolled_subscribers(account: DataFrame, role_assignment: DataFrame, context: DataFrame,
-                         course_module: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Per forum: subscribed users who are enrolled in the forum's course and may read it
-    (not deleted or suspended). ``subscriptions``: ``(forum, userid)``. One pass for all forums."""
-    active = account.filter(~F.col("deleted") & ~F.col("suspended")).select(F.col("id").alias("userid"))
-    enrolled = course_enrolments(role_assignment, context)
-    forums = course_module.filter(F.col("modname") == "forum").select(F.col("id").alias("forum"),
-                                                                       F.col("course").alias("courseid"))
-    return (subscriptions.select("forum", "userid").distinct().join(forums, "forum")
-            .join(enrolled, ["courseid", "userid"], "left_semi").join(active, "userid", "left_semi")
-            .select("forum", "courseid", "userid"))

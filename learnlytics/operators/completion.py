@@ -144,6 +144,31 @@ def course_progress_job(spark: SparkSession, root: str) -> DataFrame:
     return course_progress(t.course, t.course_module, t.role_assignment, t.context, t.logstore, t.grade)
 
 
+def course_completion(criteria: DataFrame, students: DataFrame, log: DataFrame, grade: DataFrame, as_of: int,
+                      aggregation: str = "all") -> DataFrame:
+    """Per course and student, how many of the course's criteria are met, and whether that completes the course.
+
+    ``criteria`` has ``(course_id, kind, module_id, modname, gradepass, time)``. A ``date`` is met from ``time`` on. An
+    ``activity`` is met by a current grade at the pass mark if it has one, else by a submission or response if its type takes
+    them, else by a view. ``aggregation`` is ``all`` or ``any``. ``students`` has ``(course_id, userid)``; courses without
+    criteria have no rows. Only pairs of a student and a module with a trace in log or gradebook are built.
+    """
+    if aggregation not in ("all", "any"):
+        raise ValueError(f"unknown aggregation {aggregation!r}")
+    dated = F.count_if((F.col("kind") == "date") & (F.lit(as_of) >= F.col("time")))
+    total = criteria.groupBy("course_id").agg(F.count("*").alias("criteria"), dated.alias("_dates"))
+    activities = criteria.filter(F.col("kind") == "activity").select("course_id", "module_id", "modname", "gradepass")
+    marks = current_grades(grade).select(F.col("itemid").alias("module_id"), "userid", "finalgrade")
+    traces = module_facts(log).join(marks, ["module_id", "userid"], "full_outer").join(activities, "module_id")
+    done = (F.when(F.col("gradepass") > 0, F.col("finalgrade") >= F.col("gradepass"))
+            .when(F.col("modname").isin(*SUBMISSION_TYPES), F.col("submitted")).otherwise(F.col("viewed")))
+    met = traces.filter(done).groupBy("course_id", "userid").agg(F.count("*").alias("_activities"))
+    out = (students.select("course_id", "userid").distinct().join(total, "course_id").join(met, ["course_id", "userid"], "left")
+           .withColumn("met", F.col("_dates") + F.coalesce("_activities", F.lit(0))))
+    complete = F.col("met") == F.col("criteria") if aggregation == "all" else F.col("met") > 0
+    return out.select("course_id", "userid", "criteria", "met", complete.alias("complete"))
+
+
 # DuckDB statements of the same results.
 STUDENTS_SQL = """SELECT DISTINCT c.instanceid AS courseid, ra.userid FROM role_assignment ra
       JOIN context c ON c.id = ra.contextid AND c.contextlevel = 50 WHERE ra.roleid = 5"""

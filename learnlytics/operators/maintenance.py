@@ -212,15 +212,17 @@ def idle_quiz_previews_job(spark: SparkSession, root: str, as_of: int = REPORT_A
     return idle_quiz_previews(Tables(spark, root).quiz_attempt, as_of)
 
 
-def backlog_health(queue: DataFrame, as_of: int, time_col: str = "timecreated", by=(),
-                   warn: int = 600, error: int = 14400) -> DataFrame:
-    """Count and oldest age (seconds) of pending work, per group, with a level: OK when empty,
-    INFO otherwise, WARNING and ERROR strictly above each age limit."""
-    age = F.lit(as_of) - F.min(time_col)
-    agg = queue.groupBy(*by).agg(F.count("*").alias("pending"), age.alias("oldest_age"))
-    level = (F.when(F.col("pending") == 0, F.lit("OK")).when(F.col("oldest_age") > error, F.lit("ERROR"))
-             .when(F.col("oldest_age") > warn, F.lit("WARNING")).otherwise(F.lit("INFO")))
-    return agg.withColumn("level", level)
+def backlog_health(queue: DataFrame, as_of: int, time_col: str = "nextruntime", by=(), warn: int = 600,
+                   error: int = 14400) -> DataFrame:
+    """Health of the waiting tasks, of the whole queue or per group.
+
+    ``oldest_age`` is the greatest time in seconds that a task has been due, negative if all lie ahead. The level is ERROR or
+    WARNING strictly above these limits, else INFO, or OK without tasks. The whole queue has one row, even when empty.
+    """
+    ages = queue.groupBy(*by).agg(F.count("*").alias("tasks"), (F.lit(as_of).cast("long") - F.min(time_col)).alias("oldest_age"))
+    level = (F.when(F.col("oldest_age") > error, "ERROR").when(F.col("oldest_age") > warn, "WARNING")
+             .when(F.col("tasks") > 0, "INFO").otherwise("OK"))
+    return ages.withColumn("level", level)
 
 
 def overdue_items(df: DataFrame, as_of: int, rule: str = "refresh", interval_col: str = "interval",

@@ -164,6 +164,12 @@ def course_activity_summary_job(spark: SparkSession, root: str) -> DataFrame:
                            os.path.join(new_run_dir(spark, "activity-summary"), "cp_course_activity_summary"))
 
 
+#: Folders of the marts that are derived from the raw log mart and the platform's tables.
+DERIVED_MARTS = {"course_activity_summary": "cp_course_activity_summary", "student_profile_mart": "cp_student_profile",
+                 "student_quiz_detail": "cp_student_quiz_detail", "student_assignment_detail": "cp_student_assignment_detail",
+                 "student_resource_access": "cp_student_resource_access", "course_summary_mart": "cp_course_summary"}
+
+
 def _raw_log_path(spark: SparkSession, warehouse: str, process: str) -> str:
     """The folder of the raw log mart; each watermark without a date starts a new one."""
     path, start = os.path.join(warehouse, "etl_watermarks"), 0
@@ -225,6 +231,16 @@ def course_performance_etl(spark: SparkSession, tables: Tables, warehouse: str,
     return write_watermark(spark, warehouse, process, got["d"], got["t"], run_time, wm)
 
 
+def course_performance_marts(spark: SparkSession, warehouse: str, process: str = "course_performance") -> dict[str, DataFrame]:
+    """The seven marts as the last finished run left them; none before the first run and after a clean."""
+    wm = read_watermark(spark, warehouse, process)
+    if wm is None or wm["last_date"] is None:
+        return {}
+    version = os.path.join(warehouse, "cp_versions", f"v{wm['run_seq']:06d}")
+    raw = spark.read.schema(RAW_LOG_SCHEMA).parquet(_raw_log_path(spark, warehouse, process))
+    return {"raw_log_mart": raw} | {mart: spark.read.parquet(os.path.join(version, folder)) for mart, folder in DERIVED_MARTS.items()}
+
+
 def course_performance_etl_job(spark: SparkSession, root: str, lookback_days: int = 1) -> DataFrame:
     """A first run, then an incremental rerun over the same sources."""
     wh = new_run_dir(spark, "course-performance")

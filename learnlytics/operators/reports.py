@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlytics.config import LEVEL_COURSE, LEVEL_MODULE, REPORT_AS_OF, ROLE_STUDENT
+from learnlytics.config import LEVEL_COURSE, LEVEL_MODULE, LEVEL_SYSTEM, REPORT_AS_OF, ROLE_STUDENT
 from learnlytics.functions.columns import SECONDS_PER_DAY, utc_date
 from learnlytics.operators.roles import course_roles, course_roster
 from learnlytics.sources.tables import Tables
@@ -295,6 +295,34 @@ def post_reply_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return post_reply_counts(Tables(spark, root).forum_post)
 
 
+def question_usage(question: DataFrame, item_comment: DataFrame, context: DataFrame, quiz_attempt: DataFrame) -> DataFrame:
+    """Per question of the bank: the comments on it, and when a quiz attempt last contained it.
+
+    Comments and attempts are counted apart and then joined, so neither multiplies the other.
+    """
+    system = context.filter(F.col("contextlevel") == LEVEL_SYSTEM).select(F.col("id").alias("contextid"))
+    comments = (item_comment.filter((F.col("component") == "qbank_comment") & (F.col("commentarea") == "question"))
+                .join(system, "contextid", "left_semi").select("itemid", "timecreated"))
+    used = (quiz_attempt.select("timestart", F.explode(F.array_distinct("responses.questionid")).alias("questionid"))
+            .groupBy("questionid").agg(F.max("timestart").alias("last_used")))
+    counted = related_counts(question.select(F.col("id").alias("questionid")), comments, "questionid", "itemid", "timecreated")
+    return counted.join(used, "questionid", "left").select("questionid", F.col("related").alias("comments"), "last_used")
+
+
+def question_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return question_usage(t.question, t.item_comment, t.context, t.quiz_attempt)
+
+
+QUESTION_USAGE_SQL = """
+WITH c AS (SELECT itemid, count(*) AS n FROM item_comment WHERE component = 'qbank_comment' AND commentarea = 'question'
+             AND contextid IN (SELECT id FROM context WHERE contextlevel = 10) GROUP BY itemid),
+u AS (SELECT r.questionid, max(timestart) AS t FROM (SELECT timestart, unnest(responses) AS r FROM quiz_attempt) GROUP BY ALL)
+SELECT q.id AS questionid, coalesce(c.n, 0) AS comments, u.t AS last_used
+FROM question q LEFT JOIN c ON c.itemid = q.id LEFT JOIN u ON u.questionid = q.id
+"""
+
+
 # ---------------------------------------------------------------- statements of the fixed reports
 
 POST_REPLY_COUNTS_SQL = """

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.config import REPORT_AS_OF, SITE_COURSE_ID
-from learnlytics.functions.columns import SECONDS_PER_DAY
+from learnlytics.functions.columns import SECONDS_PER_DAY, utc_date
 from learnlytics.sources.tables import Tables
 
 RANGE_COLUMNS = ["course_id", "range_index", "range_start", "range_end", "predict_at"]
@@ -44,24 +44,33 @@ def split_ranges(course: DataFrame, method: str = "quarters_accum") -> DataFrame
                     end.cast("long").alias("range_end"), end.cast("long").alias("predict_at"))
 
 
-def split_after_start(course: DataFrame, method: str = "one_week_after_start") -> DataFrame:
-    """One range from the course start: a week, a calendar month (clamped to the month's end),
-    or a tenth of the course's duration (truncated to whole seconds; needs both dates). The
-    prediction is made at the range end."""
-    c = analysable_courses(course)
+def split_after_start(course: DataFrame, method: str = "one_week") -> DataFrame:
+    """One range from the course start, at whose end the prediction is made.
+
+    ``one_week`` and ``one_month`` need no course end. A month later is the same day and time of day in UTC; days that the
+    month lacks run on into the one after, so 31 January gives 2 March in a leap year. ``ten_percent`` is a tenth of the
+    course's length in whole seconds.
+    """
     start = F.col("startdate")
-    if method == "one_week_after_start":
-        end = start + F.lit(7 * SECONDS_PER_DAY)
-    elif method == "one_month_after_start":
-        ts = F.timestamp_seconds(start)
-        end = F.unix_seconds(F.add_months(F.to_date(ts), 1).cast("timestamp")) + (start - F.unix_seconds(
-            F.to_date(ts).cast("timestamp")))
-    elif method == "ten_percent_after_start":
-        end = start + F.floor((F.col("enddate") - start) / F.lit(10)).cast("long")
+    if method == "ten_percent":
+        c, end = analysable_courses(course), start + F.floor((F.col("enddate") - start) / 10).cast("long")
     else:
-        raise ValueError(f"unknown method {method!r}")
-    return c.select("course_id", F.lit(0).alias("range_index"), start.cast("long").alias("range_start"),
-                    end.cast("long").alias("range_end"), end.cast("long").alias("predict_at"))
+        c = course.filter((F.col("id") != SITE_COURSE_ID) & (start > 0)).select(F.col("id").alias("course_id"), "startdate")
+        day = utc_date("startdate")
+        next_month = F.add_months(F.trunc(day, "month"), 1)
+        ends = {"one_week": start + 7 * SECONDS_PER_DAY,
+                "one_month": (F.unix_date(next_month) + F.dayofmonth(day) - 1) * F.lit(SECONDS_PER_DAY).cast("long") + F.pmod(start, F.lit(SECONDS_PER_DAY))}
+        if method not in ends:
+            raise ValueError(f"unknown method {method!r}")
+        end = ends[method]
+    return c.select("course_id", F.lit(method).alias("method"), start.alias("range_start"), end.alias("range_end"), end.alias("predict_at"))
+
+
+def ranges_after_start_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ranges of all three methods."""
+    course = Tables(spark, root).course
+    return (split_after_start(course, "one_week").union(split_after_start(course, "one_month"))
+            .union(split_after_start(course, "ten_percent")))
 
 
 def course_time_ranges_job(spark: SparkSession, root: str, method: str = "quarters_accum") -> DataFrame:
@@ -141,3 +150,12 @@ SELECT s.course_id, CAST(k - 1 AS INTEGER) AS range_index,
   CASE WHEN k = last THEN {REPORT_AS_OF} ELSE t END AS predict_at
 FROM s JOIN l USING (course_id)
 """
+
+RANGES_AFTER_START_SQL = """
+WITH c AS (SELECT id, startdate, enddate, make_timestamp(startdate * 1000000) AS t FROM course WHERE id <> 1 AND startdate > 0),
+r AS (SELECT id, 'one_week' AS method, startdate, startdate + 604800 AS range_end FROM c
+  UNION ALL SELECT id, 'one_month', startdate, CAST(epoch(date_trunc('month', t) + INTERVAL 1 MONTH) AS BIGINT)
+    + CAST(epoch(t) - epoch(date_trunc('month', t)) AS BIGINT) FROM c
+  UNION ALL SELECT id, 'ten_percent', startdate, startdate + (enddate - startdate) // 10 FROM c WHERE enddate > startdate)
+SELECT id AS course_id, method, startdate AS range_start, range_end, range_end AS predict_at FROM r
+"""

@@ -4,38 +4,91 @@ sample per file labelled by its folder, and partitioned JDBC reads of platform t
 
 from __future__ import annotations
 
-import re
-from urllib.parse import quote, urlsplit
+import csv
+import io
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_labeled_csv(spark: SparkSession, path: str, n_features: int, header: bool = True,
-                     sep: str = ",") -> DataFrame:
-    """Rows ``(features array<double>, label string)``: the first ``n_features`` fields are the
-    features and the next one is the target. Without a header, columns are named by position.
-    The order of rows is kept in ``row`` (file name, then line) for rules that need it."""
-    raw = (spark.read.option("header", header).option("sep", sep).option("inferSchema", False).csv(path)
-           .withColumn("_file", F.input_file_name()))
-    cols = [c for c in raw.columns if c != "_file"]
-    if len(cols) < n_features + 1:
-        raise ValueError(f"expected at least {n_features + 1} columns, found {len(cols)}")
-    feats = F.array(*[F.col(f"`{c}`").cast("double") for c in cols[:n_features]])
-    return raw.select(feats.alias("features"), F.col(f"`{cols[n_features]}`").alias("label"),
-                      F.struct("_file", F.monotonically_increasing_id()).alias("row"))
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """``(file, header, record)``: the records of delimited text files, whose quoted fields may hold line breaks.
+
+    Large files are read in blocks by many tasks. Whether a line begins inside a quoted field depends on the number of quotes
+    before it, so quotes are counted per block first, and the counts of a file's blocks are added up. Lines of one record are
+    then put together again, also across blocks. ``header`` marks the first record of each file. Empty lines are no records.
+    """
+    meta = F.col("_metadata")
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(meta["file_path"].alias("file"), meta["file_block_start"].alias("block"),
+                     F.monotonically_increasing_id().alias("line"), F.col("value")))
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    odd = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2
+    # Parity of the quotes in the block before each line.
+    lines = (lines.withColumn("odd", odd).withColumn("place", F.row_number().over(in_block))
+             .withColumn("before", (F.sum("odd").over(in_block) - F.col("odd")) % 2))
+    # Per block, its parity, and the last line that begins a record if the block begins outside or inside a quoted field.
+    blocks = lines.groupBy("file", "block").agg((F.sum("odd") % 2).alias("odd"),
+                                                F.max(F.when(F.col("before") == 0, F.col("place"))).alias("outside"),
+                                                F.max(F.when(F.col("before") == 1, F.col("place"))).alias("inside"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.when(F.col("entered") == 0, F.col("outside")).otherwise(F.col("inside"))
+    blocks = (blocks.withColumn("entered", F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2)
+              .withColumn("last", F.when(last.isNotNull(), F.struct("block", last.alias("place"))))
+              .select("file", "block", "entered", F.last("last", ignorenulls=True).over(earlier).alias("open")))
+    begins = F.col("before") == F.col("entered")
+    own = F.last(F.when(begins, F.struct("block", "place")), ignorenulls=True).over(in_block)
+    placed = (lines.join(blocks, ["file", "block"]).withColumn("begins", begins)
+              .withColumn("record", F.coalesce(own, F.col("open"))))
+    whole = F.col("begins") & (F.col("odd") == 0)
+    single = placed.filter(whole).select("file", "record", F.col("value").alias("text"))
+    parts = F.array_sort(F.collect_list(F.struct("block", "place", "value")))
+    joined = placed.filter(~whole).groupBy("file", "record").agg(F.array_join(parts["value"], "\n").alias("text"))
+    first = (F.col("record.block") == 0) & (F.col("record.place") == 1)
+    return (single.union(joined).select("file", first.alias("header"), F.regexp_replace("text", "\r\\z", "").alias("record"))
+            .filter(F.col("record") != ""))
+
+
+def read_labeled_csv(spark: SparkSession, path: str, n_features: int, header: bool = True, sep: str = ",") -> DataFrame:
+    """One row per record: the first ``n_features`` fields as text, and the field after them as ``target``.
+
+    An empty field is '', never NULL, and further fields are passed over. Fields in double quotes may hold separators, line
+    breaks and doubled quotes. With ``header``, the first record of each file is none. A record with too few fields ends the
+    job with an error that shows it.
+    """
+
+    @F.arrow_udf("array<string>")
+    def fields(records: pa.Array) -> pa.Array:
+        csv.field_size_limit(2 ** 31 - 1)
+        return pa.array([next(csv.reader(io.StringIO(record, newline=""), delimiter=sep)) for record in records.to_pylist()], pa.list_(pa.string()))
+
+    records = read_records(spark, path)
+    if header:
+        records = records.filter(~F.col("header"))
+    split = records.select("record", fields("record").alias("fields"))
+    too_few = F.raise_error(F.concat(F.lit(f"expected at least {n_features + 1} fields: "), F.col("record")))
+    whole = F.when(F.size("fields") > n_features, F.col("fields")).otherwise(too_few.cast("array<string>"))
+    return split.select(whole.alias("fields")).select(F.slice("fields", 1, n_features).alias("features"), F.get("fields", F.lit(n_features)).alias("target"))
 
 
 def read_labeled_files(spark: SparkSession, root: str) -> DataFrame:
-    """One sample per file, labelled by the name of its folder (one level below ``root``):
-    ``(label, path, text)``. Files are read whole, each in its own task."""
-    df = spark.read.text(f"{root.rstrip('/')}/*/*", wholetext=True)
-    path = F.col("_metadata.file_path")
-    folder = re.escape(quote(urlsplit(root).path.rstrip("/")))
-    df = df.filter(path.rlike(f"{folder}/[^/]+/[^/]+$"))
-    label = F.element_at(F.split(path, "/"), -2)
-    return df.select(label.alias("label"), path.alias("path"), F.col("value").alias("text"))
+    """One sample per file that lies directly in a folder of ``root``: the folder's name as ``label``, ``file`` and its ``text``.
+
+    Files deeper down or in the root itself are no samples. The text is the whole content, '' for an empty file. Files whose
+    names begin with a dot or underline are left out, as in all reads of folders.
+    """
+    found = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/*/*")
+    plain = F.regexp_replace("path", "^[a-z0-9]+:(//[^/]*)?", "")
+    texts = found.select(plain.alias("path"), F.decode("content", "UTF-8").alias("text"))
+    # Spark plans no reads of empty files; its listing has them.
+    listed = spark.createDataFrame([(unquote(urlsplit(path).path),) for path in found.inputFiles()], "path string")
+    empty = listed.join(found.select(plain.alias("path")), "path", "left_anti").select("path", F.lit("").alias("text"))
+    parts = F.filter(F.split("path", "/"), lambda part: part != "")
+    depth = len([part for part in urlsplit(root).path.split("/") if part]) + 2
+    return texts.union(empty).filter(F.size(parts) == depth).select(F.element_at(parts, -2).alias("label"), F.element_at(parts, -1).alias("file"), "text")
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str, lower: int, upper: int,

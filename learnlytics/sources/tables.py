@@ -68,6 +68,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", L), ("course_id", L), ("activity_id", L), ("activity_type", S), ("activity_name", S),
         ("accessed_count", L), ("submission_count", L), ("attempted_count", L), ("graded_count", L),
         ("extraction_date", T.DateType())),
+    "user_enrolment": _schema(
+        ("id", L), ("courseid", L), ("userid", L), ("enrol", S), ("status", I), ("timecreated", L)),
+    "course_upload": _schema(("id", L), ("fileid", L), ("lineno", L), ("line", S)),
+    "question": _schema(("id", L), ("contextid", L), ("qtype", S), ("hidden", B), ("timecreated", L)),
+    "item_comment": _schema(
+        ("id", L), ("component", S), ("commentarea", S), ("itemid", L), ("contextid", L), ("userid", L), ("content", S),
+        ("timecreated", L)),
 }
 
 

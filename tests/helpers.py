@@ -8,7 +8,8 @@ import os
 import duckdb
 
 TABLES = ["logstore", "course", "course_category", "context", "role_assignment", "account",
-          "course_module", "grade", "quiz_attempt", "forum_post", "xapi_statement", "activity_summary"]
+          "course_module", "grade", "quiz_attempt", "forum_post", "xapi_statement", "activity_summary",
+          "user_enrolment", "course_upload", "question", "item_comment"]
 
 
 def duck(root):
@@ -81,8 +82,8 @@ def assert_same(df, sql, root, ordered=False):
     cols, got = rows_of_spark(df)
     want = rows_of_sql(con, sql, cols)
     if not ordered:
-        got = sorted(got, key=lambda r: repr(_coarse(r)))
-        want = sorted(want, key=lambda r: repr(_coarse(r)))
+        got = sorted(got, key=lambda r: (repr(_coarse(r)), repr(r)))
+        want = sorted(want, key=lambda r: (repr(_coarse(r)), repr(r)))
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert _close(g, w), f"\n got  {dict(zip(cols, g))}\n want {dict(zip(cols, w))}"

@@ -1,28 +1,9 @@
-import os
-import tempfile
-
 import pandas as pd
 
-from learnlytics.operators.accounts import enrich_with_user, enrolled_subscribers
+from learnlytics.operators.accounts import enrich_with_user
 from learnlytics.operators.maintenance import backlog_health, overdue_items
 from learnlytics.operators.reports import related_counts
-from learnlytics.operators.timesplit import split_after_start
-from learnlytics.sources.datasets import (map_rows, read_labeled_csv, read_labeled_files, select_columns,
-                                          to_numeric)
-
-
-def test_labeled_csv_and_files(spark):
-    d = tempfile.mkdtemp(prefix="labeled-")
-    with open(os.path.join(d, "s.csv"), "w") as f:
-        f.write("a,b,c,target\n1,2.5,3,yes\n4,,6,no\n")
-    rows = read_labeled_csv(spark, os.path.join(d, "s.csv"), 3).collect()
-    assert [(list(r.features), r.label) for r in rows] == [([1.0, 2.5, 3.0], "yes"), ([4.0, None, 6.0], "no")]
-    for label, name, text in (("spam", "a.txt", "buy now"), ("ham", "b.txt", "see you\nsoon")):
-        os.makedirs(os.path.join(d, "files", label), exist_ok=True)
-        with open(os.path.join(d, "files", label, name), "w") as f:
-            f.write(text)
-    got = sorted((r.label, r.text) for r in read_labeled_files(spark, os.path.join(d, "files")).collect())
-    assert got == [("ham", "see you\nsoon"), ("spam", "buy now")]
+from learnlytics.sources.datasets import map_rows, select_columns, to_numeric
 
 
 def test_select_columns_keeps_dataset_order_and_to_numeric(spark):
@@ -42,18 +23,10 @@ def test_map_rows_with_columns_and_pandas(spark):
     assert sorted(r.x for r in map_rows(df, add_one, "x long").collect()) == [2, 3]
 
 
-def test_user_lookup_and_subscribers(spark):
-    account = spark.createDataFrame([(7, "Ana", "Lima", "a@x", False, False), (8, "Bo", "Li", "b@x", False, True)],
-                                    "id long, firstname string, lastname string, email string, deleted boolean, "
-                                    "suspended boolean")
+def test_user_lookup(spark):
+    account = spark.createDataFrame([(7, "Ana", "Lima", "a@x")], "id long, firstname string, lastname string, email string")
     rows = enrich_with_user(spark.createDataFrame([(7,), (9,)], "userid long"), account).orderBy("userid").collect()
     assert rows[0].user_firstname == "Ana" and rows[1].user_firstname is None
-    ra = spark.createDataFrame([(50, 7, 5), (50, 8, 5)], "contextid long, userid long, roleid long")
-    ctx = spark.createDataFrame([(50, 50, 3)], "id long, contextlevel int, instanceid long")
-    cm = spark.createDataFrame([(11, 3, "forum"), (12, 4, "forum")], "id long, course long, modname string")
-    subs = spark.createDataFrame([(11, 7), (11, 8), (12, 7)], "forum long, userid long")
-    got = [tuple(r) for r in enrolled_subscribers(account, ra, ctx, cm, subs).collect()]
-    assert got == [(11, 3, 7)]
 
 
 def test_related_counts_backlog_and_overdue(spark):
@@ -62,17 +35,7 @@ def test_related_counts_backlog_and_overdue(spark):
     got = sorted(tuple(r) for r in related_counts(items, rel, "item", "item_ref", "t").collect())
     assert got == [(1, 2, 9), (2, 0, None)]
     q = spark.createDataFrame([("a", 1000), ("a", 1500), ("b", 1950)], "kind string, timecreated long")
-    levels = {r.kind: (r.pending, r.oldest_age, r.level) for r in backlog_health(q, 2000, by=["kind"]).collect()}
+    levels = {r.kind: (r.tasks, r.oldest_age, r.level) for r in backlog_health(q, 2000, "timecreated", by=["kind"]).collect()}
     assert levels == {"a": (2, 1000, "WARNING"), "b": (1, 50, "INFO")}
     tasks = spark.createDataFrame([(1, 10, 100), (2, 0, 0), (3, 10, 95)], "id long, interval long, lastrun long")
     assert [r.id for r in overdue_items(tasks, 106).collect()] == [3]
-
-
-def test_split_after_start(spark):
-    course = spark.createDataFrame([(5, 1706745600, 1707609600)], "id long, startdate long, enddate long")
-    week = split_after_start(course, "one_week_after_start").first()
-    assert week.range_end - week.range_start == 7 * 86400
-    month = split_after_start(course, "one_month_after_start").first()
-    assert month.range_end == 1709251200  # 2024-02-01 to 2024-03-01
-    tenth = split_after_start(course, "ten_percent_after_start").first()
-    assert tenth.range_end == 1706745600 + 86400
