@@ -9,11 +9,23 @@ import io
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def split_fields(text: Column, sep: str = ",") -> Column:
+    """The fields of a delimited record; those in double quotes may hold separators, line breaks and doubled quotes."""
+
+    @F.arrow_udf("array<string>")
+    def split(records: pa.Array) -> pa.Array:
+        csv.field_size_limit(2 ** 31 - 1)
+        return pa.array([next(csv.reader(io.StringIO(record, newline=""), delimiter=sep), None) or [""] for record in records.to_pylist()],
+                        pa.list_(pa.string()))
+
+    return split(text)
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """``(file, header, record)``: the records of delimited text files, whose quoted fields may hold line breaks.
 
@@ -59,16 +71,10 @@ def read_labeled_csv(spark: SparkSession, path: str, n_features: int, header: bo
     breaks and doubled quotes. With ``header``, the first record of each file is none. A record with too few fields ends the
     job with an error that shows it.
     """
-
-    @F.arrow_udf("array<string>")
-    def fields(records: pa.Array) -> pa.Array:
-        csv.field_size_limit(2 ** 31 - 1)
-        return pa.array([next(csv.reader(io.StringIO(record, newline=""), delimiter=sep)) for record in records.to_pylist()], pa.list_(pa.string()))
-
     records = read_records(spark, path)
     if header:
         records = records.filter(~F.col("header"))
-    split = records.select("record", fields("record").alias("fields"))
+    split = records.select("record", split_fields(F.col("record"), sep).alias("fields"))
     too_few = F.raise_error(F.concat(F.lit(f"expected at least {n_features + 1} fields: "), F.col("record")))
     whole = F.when(F.size("fields") > n_features, F.col("fields")).otherwise(too_few.cast("array<string>"))
     return split.select(whole.alias("fields")).select(F.slice("fields", 1, n_features).alias("features"), F.get("fields", F.lit(n_features)).alias("target"))
