@@ -11,14 +11,17 @@ among those of the same length.
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,9 +33,11 @@ from learnlytics.llm.documents import full_text, read_table, shuffle_partitions,
 CAPACITY = 2048
 #: Token put after each document.
 END = np.uint32(0).tobytes()
-#: Terms kept with their ids in each Python worker (twice as many at most), and the longest term that is kept.
-CACHED_WORDS = 400_000
+#: Words and terms kept with their ids in each Python worker (twice as many at most), and the longest term that is kept.
+CACHED_WORDS = 250_000
 CACHED_LENGTH = 48
+#: Characters whose words are looked up together; longer texts are encoded on their own.
+LONG_TEXT = 2_000_000
 
 PIECE = T.StructType([T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
                       T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())])
@@ -44,6 +49,8 @@ LETTERS, NUMBERS, SPACES = (re.escape("".join(c for c in USUAL if test(c))) for
     lambda c: unicodedata.category(c)[0] == "L", lambda c: unicodedata.category(c)[0] == "N", lambda c: c.isspace() and not "\x1c" <= c <= "\x1f"))
 #: The vocabulary's split pattern, for these characters; letters come first, as most terms are words.
 TERM = re.compile(f"[{LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+")
+#: Characters that Python takes for white space and the vocabulary's pattern doesn't.
+SEPARATORS = re.compile("[\x1c-\x1f]")
 #: What the tokenizer itself must see: other characters, capitals whose small letter is one of them or two letters, and special tokens.
 UNUSUAL = re.compile("[^\\x00-\u024f]|[" + "".join(c for c in USUAL if not c.lower() <= USUAL[-1] or len(c.lower()) > 1) + "]|<\\|(?:start|end)oftext\\|>")
 
@@ -54,36 +61,45 @@ def _byte_letters() -> list[str]:
     return [chr(b if visible[b] else 256 + visible[:b].count(False)) for b in range(256)]
 
 
+#: How a definition must normalise and split texts for the terms above to be right.
+NORMALIZER = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
 class WordTokenizer:
-    """A tokenizer that splits lower-case text into terms and drops white space, with the ids of frequent terms kept.
+    """A tokenizer that splits lower-case text into terms and drops white space, with the ids of frequent words kept.
 
-    Terms don't depend on each other. So the text is split here, and the library's merges run once for a new term.
+    Terms don't depend on each other, and none goes over white space. So each word between blanks is looked up whole; a new one
+    is split into its terms, and the library's merges run once for a new term.
     """
 
     def __init__(self, definition: str):
+        rules = json.loads(definition)
+        if rules["normalizer"].get("normalizers") != NORMALIZER or rules["pre_tokenizer"]["pretokenizers"][0]["pattern"] != {"Regex": SPLIT}:
+            raise ValueError("this tokenizer normalises or splits texts in another way than sequence packing does")
         self.tokenizer = Tokenizer.from_str(definition)
         self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _usual(self, text: str) -> bytes:
-        terms = TERM.findall(text.lower())
-        ids = list(map(self.recent.get, terms))
-        if None in ids:
-            ids = [self._learned(term) if known is None else known for term, known in zip(terms, ids)]
-        return b"".join(ids)
-
-    def _learned(self, term: str) -> bytes:
-        ids = self.recent.get(term) or self.older.get(term) or self._merged(term)
-        if len(term) <= CACHED_LENGTH:
+        lower = text.lower()
+        return b"".join(map(self._learned, TERM.findall(lower) if SEPARATORS.search(lower) else lower.split()))
+
+    def _learned(self, word: str) -> bytes:
+        ids = self.recent.get(word) or self.older.get(word)
+        if ids is None:
+            terms = TERM.findall(word)
+            ids = self._merged(word) if len(terms) == 1 else b"".join([self._learned(term) for term in terms])
+        if len(word) <= CACHED_LENGTH:
             if len(self.recent) >= CACHED_WORDS:
                 self.older, self.recent = self.recent, {}
-            self.recent[term] = ids
+            self.recent[word] = ids
         return ids
 
     def _merged(self, term: str) -> bytes:
         spelled = term if term.isascii() and term.isalpha() else "".join([self.letters[b] for b in term.encode()])
-        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(spelled)])
+        return array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of the text as little-endian 32-bit integers."""
@@ -95,6 +111,34 @@ class WordTokenizer:
             out.append(np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes() if unusual else self._usual(part))
         return b"".join(out)
 
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of some texts; each distinct word of them is looked up once."""
+        usual = [len(text) <= LONG_TEXT and not SEPARATORS.search(text) and (text.isascii() and "<|" not in text or not UNUSUAL.search(text)) for text in texts]
+        words = pc.utf8_split_whitespace(pa.array([text.lower() if plain else "" for text, plain in zip(texts, usual)], pa.large_string()))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        ids = [known or self._learned(new) for known, new in zip(map(self.recent.get, distinct), distinct)]
+        word = coded.indices.to_numpy()
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, number = np.cumsum(sizes) - sizes, sizes[word]
+        ends = np.append(0, np.cumsum(number))
+        flat = np.frombuffer(b"".join(ids), "<u4")[np.arange(ends[-1]) + np.repeat(starts[word] - ends[:-1], number)].tobytes()
+        borders = (4 * ends[words.offsets.to_numpy()]).tolist()
+        return [flat[i:j] if plain else self.encode(text) for text, plain, i, j in zip(texts, usual, borders, borders[1:])]
+
+
+def _groups(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``LONG_TEXT`` characters."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size > LONG_TEXT:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
 
 _tokenizers: dict[str, WordTokenizer] = {}
 
@@ -111,14 +155,14 @@ def tokenized_pieces(documents: DataFrame, capacity: int = CAPACITY, definition:
 
     @F.arrow_udf(T.ArrayType(PIECE))
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        name, json = shared.value
+        name, rules = shared.value
         if name not in _tokenizers:
-            _tokenizers[name] = WordTokenizer(json)
-        encode = _tokenizers[name].encode
+            _tokenizers[name] = WordTokenizer(rules)
+        tokenizer = _tokenizers[name]
         for texts in batches:
             out = []
-            for text in texts.to_pylist():
-                ids = encode(text or "") + END
+            for ids in chain.from_iterable(map(tokenizer.encode_all, _groups([text or "" for text in texts.to_pylist()]))):
+                ids += END
                 out.append([{"piece": k, "start": k * capacity, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
                             for k, part in enumerate(ids[i:i + 4 * capacity] for i in range(0, len(ids), 4 * capacity))])
             yield pa.array(out, pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])))
