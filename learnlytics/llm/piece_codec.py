@@ -30,9 +30,9 @@ from learnlytics.llm.documents import full_text, read_table, tokenizer_file
 SPACE = "▁"
 NEVER = 1 << 30
 #: Words kept with their ids in each Python worker (twice as many at most), the longest word that is kept, and kept pair tests.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 CACHED_LENGTH = 48
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS = 300_000
 
 
 class PieceModel:
@@ -192,12 +192,18 @@ def _codec(shared) -> PieceCodec:
     return _codecs[name]
 
 
+def _id_lists(coded: list[bytes]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, coded)], dtype=np.int64) // 4
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
+
+
 def piece_functions(spark: SparkSession, model_file: str | None = None):
-    """Two column functions, ``encode(text) -> array<int>`` and ``decode(ids) -> string``.
+    """Three column functions: ``encode(text) -> array<int>``, ``decode(ids) -> string``, and ``code(text)``, which gives both.
 
     They give what the sentencepiece library gives for the same model without begin and end ids. Null text
     counts as empty and has no ids; null or empty ids decode to an empty text. Only the driver opens the model
-    file; its tables (a few MB, fixed by the vocabulary) are broadcast.
+    file; its tables (a few MB, fixed by the vocabulary) are broadcast. ``code`` needs one Python worker and one
+    codec per core, where encoding and decoding one after the other need two.
     """
     path = model_file or tokenizer_file("piece_bpe_32k.model")
     shared = spark.sparkContext.broadcast((path, PieceModel(path)))
@@ -206,9 +212,7 @@ def piece_functions(spark: SparkSession, model_file: str | None = None):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared)
         for texts in batches:
-            coded = [codec.encode(text or "") for text in texts.to_pylist()]
-            offsets = np.cumsum([0, *map(len, coded)], dtype=np.int64) // 4
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
+            yield _id_lists([codec.encode(text or "") for text in texts.to_pylist()])
 
     @F.arrow_udf(T.StringType())
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -216,14 +220,21 @@ def piece_functions(spark: SparkSession, model_file: str | None = None):
         for lists in batches:
             yield pa.array([codec.decode(ids.values.to_numpy().tolist()) if ids.is_valid else "" for ids in lists], pa.string())
 
-    return encode, decode
+    @F.arrow_udf(T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]))
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(shared)
+        for texts in batches:
+            coded = [codec.encode(text.as_py() or "") for text in texts]
+            decoded = pa.array([codec.decode(np.frombuffer(ids, np.int32).tolist()) for ids in coded], pa.string())
+            yield pa.StructArray.from_arrays([_id_lists(coded), decoded], ["ids", "decoded"])
+
+    return encode, decode, code
 
 
 def encode_documents(documents: DataFrame, model_file: str | None = None) -> DataFrame:
     """doc_id and ids of every whole text, and the text that the ids decode to (``decoded``)."""
-    encode, decode = piece_functions(documents.sparkSession, model_file)
-    encoded = documents.select("doc_id", encode(full_text("text")).alias("ids"))
-    return encoded.select("doc_id", "ids", decode("ids").alias("decoded"))
+    code = piece_functions(documents.sparkSession, model_file)[2]
+    return documents.select("doc_id", code(full_text("text")).alias("coded")).select("doc_id", "coded.ids", "coded.decoded")
 
 
 def sha256_of_ids(ids: Column) -> Column:
