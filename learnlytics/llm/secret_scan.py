@@ -37,6 +37,8 @@ RULES = (
 
 #: A pattern with more ways to write its literal text than this is tried on all documents.
 WAYS = 64
+#: Elements of an array that are worked on together.
+CHUNK = 256
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
@@ -89,22 +91,45 @@ def candidates(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
     return whole.groupBy("doc_id").agg(F.collect_set("kind").alias("kinds"))
 
 
+def _let(value: Column, body) -> Column:
+    """``body`` of a value that is worked out once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _chunks(values: Column) -> Column:
+    """The array in parts of ``CHUNK``; what grows element by element is copied within a part only."""
+    last = F.greatest(F.lit(0), F.floor((F.size(values) - 1) / CHUNK).cast("int"))
+    return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(values, k * CHUNK + 1, F.lit(CHUNK)))
+
+
+def _before(values: Column, merge) -> Column:
+    """For each of some whole numbers, all those before it merged into 0."""
+
+    def within(part: Column, start: Column) -> Column:
+        return F.aggregate(part, F.array(start), lambda found, v: F.array_append(found, merge(F.element_at(found, -1), v)))
+
+    def of_parts(parts: Column) -> Column:
+        starts = within(F.transform(parts, lambda part: F.aggregate(part, F.lit(0), merge)), F.lit(0))
+        return F.flatten(F.zip_with(parts, F.slice(starts, 1, F.size(parts)), lambda part, start: F.slice(within(part, start), 1, F.size(part))))
+
+    return _let(values, lambda v: _let(_chunks(v), of_parts))
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Spans of the rule's matches in code points, from the lengths of the matches and of the text between them."""
     between = F.transform(F.split(text, rule.pattern, -1), F.length)
     sizes = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), F.length)
     judged = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)), F.length)
     steps = F.arrays_zip(between.alias("gap"), sizes.alias("size"), judged.alias("judged"))
-    none = F.array().cast(SPANS)
 
-    def step(state, s):
-        start = state["at"] + s["gap"]
-        end = start + F.coalesce(s["size"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(s["judged"] >= rule.least, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+    def placed(steps: Column) -> Column:
+        before = _before(F.transform(steps, lambda s: s["gap"] + F.coalesce(s["size"], F.lit(0))), lambda a, b: a + b)
+        found = F.zip_with(steps, before, lambda s, at: F.struct(
+            (at + s["gap"]).alias("start"), F.lit(order).alias("rank"), F.lit(rule.kind).alias("kind"),
+            F.when(s["judged"] >= rule.least, at + s["gap"] + s["size"]).alias("end")))
+        return F.filter(found, lambda span: span["end"].isNotNull())
 
-    walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]
-    return F.when(F.regexp_like(text, F.lit(rule.pattern)), walked).otherwise(none)
+    return F.when(F.regexp_like(text, F.lit(rule.pattern)), _let(steps, placed)).otherwise(F.array().cast(SPANS))
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, column: str = "secrets") -> DataFrame:
@@ -129,13 +154,17 @@ def mask_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, mask: st
     """The documents with each secret replaced by ``mask``; where secrets overlap, by one mask for all of them."""
     text = F.col("text")
 
-    def step(state, s):
-        fresh = s["start"] >= state["at"]
-        piece = F.when(fresh, F.concat(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mask))).otherwise(F.lit(""))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], piece).alias("out"))
-
-    walked = F.aggregate("_secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step)
-    masked = F.concat(walked["out"], F.substring(text, walked["at"] + 1, F.length(text)))
+    def masked_part(spans: Column) -> Column:
+        """The text from where earlier secrets end to the end of these; only this part is searched for places."""
+        first = spans[0]["at"]
+        part = F.substring(text, first + 1, F.array_max(F.transform(spans, lambda s: s["end"])) - first)
+        return _let(part, lambda part: F.array_join(F.transform(spans, lambda s: F.when(
+            s["start"] >= s["at"], F.concat(F.substring(part, s["at"] - first + 1, s["start"] - s["at"]), F.lit(mask))).otherwise("")), ""))
+
+    ends = F.transform("_secrets", lambda s: s["end"])
+    placed = F.zip_with("_secrets", _before(ends, lambda a, b: F.greatest(a, b)), lambda s, at: F.struct(at.alias("at"), s["start"].alias("start"), s["end"].alias("end")))
+    rest = F.substring(text, F.array_max(ends) + 1, F.length(text))
+    masked = F.concat(F.array_join(_let(placed, lambda spans: F.transform(_chunks(spans), masked_part)), ""), rest)
     clean = F.when(F.size("_secrets") > 0, masked).otherwise(text)
     return find_secrets(documents, rules, "_secrets").withColumn("text", clean).drop("_secrets")
 

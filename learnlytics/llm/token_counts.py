@@ -9,6 +9,7 @@ which encoding the sections one by one would not give.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,9 @@ from learnlytics.llm.documents import full_text, read_table, tokenizer_file
 #: Split pattern that belongs to the byte-level vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Blanks in a row that the pattern can't match in one go, as it remembers each of them.
+LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{50000,}")
+
 SECTION = T.StructType([T.StructField("section", T.IntegerType()), T.StructField("start", T.LongType()),
                         T.StructField("end", T.LongType()), T.StructField("n_tokens", T.LongType())])
 
@@ -46,17 +50,34 @@ def section_of_tokens(token_ends: np.ndarray, section_ends: np.ndarray, rule: st
     return owner
 
 
-_encodings: dict[str, tuple[tiktoken.Encoding, np.ndarray]] = {}
+class ByteTokenizer:
+    """A byte-level vocabulary with its split pattern, for texts with any number of blanks in a row."""
+
+    def __init__(self, name: str, ranks: dict[bytes, int]):
+        self.encoding = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.blanks = tiktoken.Encoding(f"{name} blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of the text. The pattern leaves the last of several blanks to the word after them, so long ones are cut there."""
+        parts, start = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            cut = run.end() - (run.end() < len(text))
+            parts += [self.encoding.encode_to_numpy(text[start:run.start()], disallowed_special=()), self.blanks.encode_to_numpy(text[run.start():cut])]
+            start = cut
+        return np.concatenate([*parts, self.encoding.encode_to_numpy(text[start:], disallowed_special=())])
+
+
+_encodings: dict[str, tuple[ByteTokenizer, np.ndarray]] = {}
 
 
-def _encoding(shared) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The worker's encoding for broadcast vocabulary lines, and the length in bytes of each token."""
+def _encoding(shared) -> tuple[ByteTokenizer, np.ndarray]:
+    """The worker's tokenizer for broadcast vocabulary lines, and the length in bytes of each token."""
     name, lines = shared.value
     if name not in _encodings:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
         lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         lengths[list(ranks.values())] = [len(token) for token in ranks]
-        _encodings[name] = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
+        _encodings[name] = ByteTokenizer(name, ranks), lengths
     return _encodings[name]
 
 
@@ -82,7 +103,7 @@ def section_token_counts(documents: DataFrame, separator: str = "\n", rule: str
                 chars = np.cumsum([len(p) + e for p, e in zip(parts, extra)])
                 size = len(separator.encode())
                 ends_in_bytes = chars if text is None or text.isascii() else np.cumsum([len(p.encode()) + size * bool(e) for p, e in zip(parts, extra)])
-                token_ends = np.cumsum(lengths[encoding.encode_to_numpy(text or "", disallowed_special=())])
+                token_ends = np.cumsum(lengths[encoding.encode(text or "")])
                 counts.append(np.bincount(section_of_tokens(token_ends, ends_in_bytes, rule), minlength=len(parts)) if len(token_ends) else np.zeros(len(parts), np.int64))
                 starts.append(np.concatenate([[0], chars[:-1]]))
                 ends.append(chars)
