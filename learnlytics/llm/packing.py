@@ -34,10 +34,10 @@ CAPACITY = 2048
 #: Token put after each document.
 END = np.uint32(0).tobytes()
 #: Words and terms kept with their ids in each Python worker (twice as many at most), and the longest term that is kept.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 500_000
 CACHED_LENGTH = 48
 #: Characters whose words are looked up together; longer texts are encoded on their own.
-LONG_TEXT = 2_000_000
+LONG_TEXT = 8_000_000
 
 PIECE = T.StructType([T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
                       T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())])
