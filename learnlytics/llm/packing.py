@@ -89,7 +89,7 @@ class WordTokenizer:
     def _learned(self, word: str) -> bytes:
         ids = self.recent.get(word) or self.older.get(word)
         if ids is None:
-            terms = TERM.findall(word)
+            terms = [word] if word.isalpha() else TERM.findall(word)
             ids = self._merged(word) if len(terms) == 1 else b"".join([self._learned(term) for term in terms])
         if len(word) <= CACHED_LENGTH:
             if len(self.recent) >= CACHED_WORDS:
