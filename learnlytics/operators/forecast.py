@@ -169,7 +169,7 @@ def last_quarter_activity(t: Tables) -> DataFrame:
     samples = feature_matrix(t).filter(F.col("range_index") == 2).select("sample_id", "course_id", "userid", "features")
     ranges = (split_ranges(t.course).filter(F.col("range_index") == 2).select("course_id", "range_end")
               .join(t.course.select(F.col("id").alias("course_id"), "enddate"), "course_id"))
-    events = (t.logstore.select("id", F.col("courseid").alias("course_id"), "userid", "timecreated").join(F.broadcast(ranges), "course_id")
+    events = (t.logstore.select("id", F.col("courseid").alias("course_id"), "userid", "timecreated").join(ranges, "course_id")
               .filter((F.col("timecreated") > F.col("range_end")) & (F.col("timecreated") <= F.col("enddate")))
               .select("id", "course_id", "userid").distinct().groupBy("course_id", "userid").agg(F.count("*").alias("events")))
     return (samples.join(ranges, "course_id").join(events, ["course_id", "userid"], "left")
