@@ -60,9 +60,15 @@ COURSE_ROLE_ACTIVITY = ReportDefinition(
     sort=[("course", True), ("roleid", True)])
 
 
+def course_role_activity(tables: dict[str, DataFrame]) -> DataFrame:
+    """The report over distinct events and roles, so that shares count an event once for each role, however often it was delivered."""
+    events = tables["logstore"].select("id", "courseid", "userid", "crud", "edulevel", "timecreated", "anonymous").distinct()
+    roles = tables["role_assignment"].select("contextid", "userid", "roleid").distinct()
+    return run_report({**tables, "logstore": events, "role_assignment": roles}, COURSE_ROLE_ACTIVITY)
+
+
 def run_report_job(spark: SparkSession, root: str) -> DataFrame:
-    names = ["logstore", "course", "context", "role_assignment", "account"]
-    return run_report(_tables(spark, root, names), COURSE_ROLE_ACTIVITY)
+    return course_role_activity(_tables(spark, root, ["logstore", "course", "context", "role_assignment", "account"]))
 
 
 # A user-declared aggregation: days between the first and last value of a time column.
