@@ -2,6 +2,9 @@
 
 The subtrees of all block elements are hashed by their tags and text, and Spark counts per host under how many different
 contents each one stands. A subtree that recurs is part of the site's template and is deleted, wherever it stands.
+Articles of a site may well share headings, ingredients or a closing phrase. So a heading goes only if the section under
+it goes too, a single paragraph only if nearly all contents of the host have it, and list items and table cells only as a
+whole list or table.
 Elements that say by name what they are, such as menus and footers, are left out on every page, which also covers sites
 with few pages.
 """
@@ -19,12 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StringType
 
+from learnlytics.config import new_run_dir
 from learnlytics.llm.documents import full_text, read_table
 
-#: A container is a template if it stands under so many different contents of its host.
+#: A container or heading is a template if it stands under so many different contents of its host.
 LEAST_PAGES = 5
-#: A single paragraph, heading or list item needs more, since short ones recur by chance.
+#: A single paragraph is one if it stands under so many, and under this share of all contents of its host.
 LEAST_PAGES_SINGLE = 10
+LEAST_SHARE_SINGLE = 0.9
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements without text of the page.
@@ -34,6 +39,10 @@ ASIDE = frozenset("nav aside footer menu dialog".split())
 CONTAINERS = frozenset("article aside details dialog div dl fieldset figure footer form header main menu nav ol section table ul".split())
 #: Elements that begin and end a block of text.
 BLOCKS = CONTAINERS | frozenset("address blockquote body br caption center dd dt figcaption h1 h2 h3 h4 h5 h6 hr html legend li option p pre summary tbody td tfoot th thead tr".split())
+HEADINGS = {f"h{level}": level for level in range(1, 7)}
+PARAGRAPHS = frozenset("address blockquote center p pre".split())
+#: Starts the line of a heading, once per level. It counts as white space, so no text has it.
+HEADING_MARK = "\x1f"
 #: An opening tag closes an open element of these, up to the nearest container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
           **dict.fromkeys((CONTAINERS | set("address blockquote h1 h2 h3 h4 h5 h6 hr p pre".split())), {"p"})}
@@ -211,10 +220,10 @@ def _main_heading(elements: list[Element], blocks: list[tuple[Element, str]]) ->
 
 
 def parse_page(html: str) -> tuple[int, list[tuple[int, bool, int, int]], list[str]]:
-    """Hash of the page's main content, its subtrees, and its blocks of text.
+    """Hash of the page's main content, its subtrees, and its blocks of text, those of headings with their marks.
 
-    A subtree is given by its hash, whether it is a container, and its first and last block, which are -1 if none of its
-    blocks is in the text. An element whose only content is another one of its kind isn't listed, since the inner one
+    A subtree is given by its hash, whether it is a single paragraph, and its first and last block, which are -1 if none
+    of its blocks is in the text. An element whose only content is another one of its kind isn't listed, since the inner one
     recurs as often. Those with the main heading aren't either.
 
     The heading and the longest block stand for the content, so that it is the same for all copies of an article.
@@ -244,9 +253,10 @@ def parse_page(html: str) -> tuple[int, list[tuple[int, bool, int, int]], list[s
         if not element.out and not holders.isdisjoint(line):
             for e in line:
                 e.first, e.last = len(texts) if e.first < 0 else e.first, len(texts)
-            texts.append(text)
+            texts.append(HEADING_MARK * next((HEADINGS[e.tag] for e in line if e.tag in HEADINGS), 0) + text)
     wrappers = {e.parent for e in elements[1:] if e.text and e.text == e.parent.text and (e.tag in CONTAINERS or e.parent.tag not in CONTAINERS)}
-    subtrees = [(e.key(), e.tag in CONTAINERS, e.first, e.last) for e in elements[1:] if e.text and e not in wrappers and not holds_heading(e)]
+    subtrees = [(e.key(), e.tag in PARAGRAPHS, e.first, e.last) for e in elements[1:]
+                if e.text and (e.tag in CONTAINERS or e.tag in HEADINGS or e.tag in PARAGRAPHS) and e not in wrappers and not holds_heading(e)]
     if heading and heading.first >= 0 and not _site_header(heading):
         content = [" ".join(texts[heading.first:heading.last + 1]), max(texts, key=len)]
     else:
@@ -254,7 +264,7 @@ def parse_page(html: str) -> tuple[int, list[tuple[int, bool, int, int]], list[s
     return int.from_bytes(blake2b("\n".join(content).encode(), digest_size=8).digest(), "little", signed=True), subtrees, texts
 
 
-RANGES = pa.list_(pa.struct([("hash", pa.int64()), ("container", pa.bool_()), ("first", pa.int32()), ("last", pa.int32())]))
+RANGES = pa.list_(pa.struct([("hash", pa.int64()), ("single", pa.bool_()), ("first", pa.int32()), ("last", pa.int32())]))
 HASHED = pa.struct([("content", pa.int64()), ("subtrees", RANGES)])
 
 
@@ -263,7 +273,7 @@ def _hashed(pages: pa.Array) -> pa.Array:
     out = []
     for html in pages.to_pylist():
         content, subtrees, _ = parse_page(html)
-        out.append({"content": content, "subtrees": [{"hash": h, "container": c, "first": a, "last": b} for h, c, a, b in subtrees]})
+        out.append({"content": content, "subtrees": [{"hash": h, "single": s, "first": a, "last": b} for h, s, a, b in subtrees]})
     return pa.array(out, HASHED)
 
 
@@ -273,29 +283,54 @@ def _lines(pages: pa.Array) -> pa.Array:
     return pa.array(["\n".join(parse_page(html)[2]) for html in pages.to_pylist()], pa.string())
 
 
+def without_templates(lines: list[str], ranges: list[tuple[int, int]]) -> str:
+    """The lines outside the ranges, joined by spaces. Ranges of headings alone go only if nothing of their sections stays."""
+    kept, at, loose, gone = [], 0, set(), set()
+    for first, last in sorted(ranges, key=lambda r: (r[0], -r[1])):
+        if last >= at:
+            inside = range(first, last + 1)
+            (loose if all(lines[k].startswith(HEADING_MARK) for k in inside) else gone).update(inside)
+            at = last + 1
+    #: For each level, whether a line stays between here and the next heading of that level or above.
+    stays = [False] * (len(HEADINGS) + 1)
+    for k in range(len(lines) - 1, -1, -1):
+        if k in gone:
+            continue
+        text = lines[k].lstrip(HEADING_MARK)
+        level = len(lines[k]) - len(text)
+        keep = k not in loose or stays[level]
+        if keep:
+            kept.append(text)
+        stays = [(x or keep) and not 0 < level <= other for other, x in enumerate(stays)]
+    return " ".join(reversed(kept))
+
+
 @F.arrow_udf(StringType())
 def _without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
-    """The lines outside the dropped ranges, joined by spaces."""
-    out = []
-    for text, ranges in zip(texts.to_pylist(), dropped.to_pylist()):
-        lines, kept, at = text.split("\n"), [], 0
-        for r in sorted(ranges or [], key=lambda r: r["first"]):
-            kept += lines[at:r["first"]]
-            at = max(at, r["last"] + 1)
-        out.append(" ".join(kept + lines[at:]))
-    return pa.array(out, pa.string())
+    return pa.array([without_templates(text.split("\n"), [(r["first"], r["last"]) for r in ranges or []])
+                     for text, ranges in zip(texts.to_pylist(), dropped.to_pylist())], pa.string())
 
 
-def site_templates(subtrees: DataFrame, least_pages: int = LEAST_PAGES, least_single: int = LEAST_PAGES_SINGLE) -> DataFrame:
-    """(subtree): those that stand under enough different contents, from rows of ``subtree``, ``container`` and ``content``.
+def site_templates(subtrees: DataFrame, least_pages: int = LEAST_PAGES, least_single: int = LEAST_PAGES_SINGLE,
+                   least_share: float = LEAST_SHARE_SINGLE) -> DataFrame:
+    """(subtree): those that stand under enough different contents, from rows of ``subtree``, ``host`` and ``content``.
 
+    ``host`` is null but for single paragraphs, and for a row of each page without a subtree, which counts the host's contents.
     Pages with the same main content count once, so that copies of an article don't turn its parts into a template.
+    The counts that matter, a row per host and per recurring subtree, are stored, so that pages aren't parsed again for them.
     """
-    counts = subtrees.select("subtree", "container", "content").distinct().groupBy("subtree", "container").count()
-    return counts.filter(F.col("count") >= F.when(F.col("container"), least_pages).otherwise(least_single)).select("subtree")
-
-
-def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_single: int = LEAST_PAGES_SINGLE) -> DataFrame:
+    counts = subtrees.select("subtree", "host", "content").distinct().groupBy("subtree", "host").count()
+    path = f"{new_run_dir(subtrees.sparkSession, 'templates')}/counts"
+    least = F.when(F.col("host").isNull(), least_pages).otherwise(least_single)
+    counts.filter(F.col("subtree").isNull() | (F.col("count") >= least)).write.parquet(path)
+    counts = subtrees.sparkSession.read.schema(counts.schema).parquet(path)
+    contents = counts.filter("subtree is null").select("host", F.col("count").alias("contents"))
+    singles = counts.filter("subtree is not null").join(contents, "host").filter(F.col("count") >= least_share * F.col("contents"))
+    return counts.filter("host is null").select("subtree").union(singles.select("subtree"))
+
+
+def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_single: int = LEAST_PAGES_SINGLE,
+                      least_share: float = LEAST_SHARE_SINGLE) -> DataFrame:
     """page_id, url and the main text of every page: its blocks in order, joined by one space.
 
     Null or empty pages, and pages without an article, have an empty text. Pages without a host form one site.
@@ -303,10 +338,13 @@ def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_si
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url"), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     page = F.xxhash64("page_id", "url", full_text("html"))
-    subtrees = (pages.select(page.alias("page"), host.alias("host"), _hashed(full_text("html")).alias("p"))
-                .select("page", "host", "p.content", F.explode("p.subtrees").alias("s"))
-                .select("page", "content", F.xxhash64("host", "s.hash").alias("subtree"), "s.container", "s.first", "s.last"))
-    dropped = (subtrees.filter("first >= 0").join(site_templates(subtrees, least_pages, least_single), "subtree", "left_semi")
+    hashed = pages.select(page.alias("page"), F.xxhash64(host).alias("host"), _hashed(full_text("html")).alias("p"))
+    subtree = F.when(F.col("s.hash").isNotNull(), F.xxhash64("host", "s.hash"))
+    # The null stands for the page as a whole.
+    counted = (hashed.select("host", "p.content", F.explode(F.concat("p.subtrees", F.array(F.lit(None)))).alias("s"))
+               .select(subtree.alias("subtree"), F.when(F.col("s").isNull() | F.col("s.single"), F.col("host")).alias("host"), "content"))
+    found = hashed.select("page", "host", F.explode("p.subtrees").alias("s")).select("page", subtree.alias("subtree"), "s.first", "s.last")
+    dropped = (found.filter("first >= 0").join(site_templates(counted, least_pages, least_single, least_share), "subtree", "left_semi")
                .groupBy("page").agg(F.collect_set(F.struct("first", "last")).alias("dropped")))
     texts = pages.select("page_id", "url", page.alias("page"), _lines(full_text("html")).alias("lines"))
     return texts.join(dropped, "page", "left").select("page_id", "url", _without("lines", "dropped").alias("text"))

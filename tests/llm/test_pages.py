@@ -52,7 +52,7 @@ def texts(spark, pages: dict) -> dict:
 
 
 def main_text(html: str) -> str:
-    return " ".join(page_text.parse_page(html)[2])
+    return page_text.without_templates(page_text.parse_page(html)[2], [])
 
 
 def test_notices_inside_articles_go_if_they_recur(spark):
@@ -62,6 +62,19 @@ def test_notices_inside_articles_go_if_they_recur(spark):
     assert few == {k: f"Title {k} Story {k} Subscribe for more" for k in range(4)}
 
 
+def test_headings_go_only_with_their_sections(spark):
+    box = "<h2>Newsletter</h2><div>Write to us</div>"
+    recipes = {k: f"<article><h1>Dish {k}</h1><div><h2>Ingredients</h2></div><ul><li>Salt</li><li>{k} eggs</li></ul>{box}<h2>Method</h2><h3>First</h3><p>Stir {k}</p></article>"
+               for k in range(12)}
+    assert texts(spark, recipes) == {k: f"Dish {k} Ingredients Salt {k} eggs Method First Stir {k}" for k in range(12)}
+
+
+def test_a_line_in_some_articles_stays_on_small_and_large_hosts(spark):
+    for size in (24, 300):
+        pages = {k: f"<article><h1>Title {k}</h1><p>Story {k}</p>{'<p>That was all</p>' * (k % 2)}<p>Subscribe</p></article>" for k in range(size)}
+        assert texts(spark, pages) == {k: f"Title {k} Story {k}" + " That was all" * (k % 2) for k in range(size)}
+
+
 def test_only_whole_names_mark_what_is_not_the_article():
     for start in ('<div class="layout has-sidebar">', '<article class="post category-social tag-search">', '<section id="related-work">'):
         assert main_text(f"{start}<h1>Title</h1><p>Story") == "Title Story"
