@@ -1,4 +1,5 @@
 import os
+import random
 import tempfile
 
 import pyarrow.parquet as pq
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.operators.etl import daily_activity, read_daily_mart
 from learnlytics.sources.tables import SCHEMAS
-from learnlytics.streaming import activity_counts, log_ingest, online_users, quiz_refresh
+from learnlytics.streaming import activity_counts, event_alerts, log_ingest, online_users, quiz_refresh
 from learnlytics.streaming.common import table_stream
 
 DAY = 86400
@@ -175,3 +176,26 @@ def test_table_stream_reads_a_single_file(spark):
     path = os.path.join(base, "log.parquet")
     pq.write_table(spark.createDataFrame([_row(1, T0)], SCHEMAS["logstore"]).toArrow(), path)
     assert table_stream(spark, path).isStreaming
+
+
+def test_alerts_equal_a_plain_count_whatever_the_order(spark):
+    rng = random.Random(5)
+    events = [_row(i, T0 + rng.randrange(0, 3 * DAY) // 40 * 40 % (2 * DAY), course=rng.choice((2, 2, 3)), event=rng.choice((SUBMITTED, "\\core\\event\\course_viewed"))) for i in range(600)]
+    rules = [(1, 50, SUBMITTED, None, 4, 1000), (2, 51, SUBMITTED, 2, 3, 1000), (3, 52, SUBMITTED, 2, 3, 1000), (4, 52, "\\core\\event\\course_viewed", 3, 2, 700)]
+    names = [f.name for f in SCHEMAS["logstore"].fields]
+    log = [dict(zip(names, e)) for e in events]
+    expected = set()
+    for rule, user, name, course, frequency, window in rules:
+        times = [(e["id"], e["timecreated"]) for e in log if e["eventname"] == name and course in (None, e["courseid"])]
+        for i, t in times:
+            n = sum(t - window < other <= t for _, other in times)
+            if n >= frequency:
+                expected.add((rule, i, user, t, n))
+    table = spark.createDataFrame(rules, "rule_id long, userid long, eventname string, courseid long, frequency long, timewindow long")
+    base, landing = _landing(spark)
+    # Rows arrive in any order, in three deliveries that repeat some of them.
+    for k, part in enumerate((events[::3], events[1::3] + events[:30], events[2::3] + events[5:9] * 2)):
+        _land(spark, landing, f"p{k}", part)
+        event_alerts.stream_event_alerts(spark, table_stream(spark, landing), table, base, os.path.join(base, "ck"))
+    found = event_alerts.read_alerts(spark, table, base).collect()
+    assert len(found) == len(expected) > 50 and set(map(tuple, found)) == expected
