@@ -8,6 +8,7 @@ first, so a popular point costs one row and not its square.
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 
@@ -51,6 +52,62 @@ def _accuracy(pred: DataFrame) -> float:
     return float(r) if r is not None else float("nan")
 
 
+#: How much of a classifier's deviation from the share of class 1 in the training rows may be kept.
+KEPT = (0.25, 0.5, 0.75, 1.0)
+
+
+def trust(fit, train: DataFrame, folds: int = 2) -> tuple[float, float]:
+    """(share of class 1, how much of a classifier's deviation from it to keep), by cross-validation over whole courses.
+
+    ``fit`` takes rows and returns a function that adds ``p``, the probability of class 1, to others. Students of a course
+    resemble each other, so a classifier that learned the courses by heart looks better than it is. One counts only
+    if its gain over always naming the larger class exceeds twice the standard error of that gain between unseen courses;
+    otherwise so little is kept that probabilities still rank students, but none crosses one half.
+    """
+    base = train.agg(F.avg("label")).first()[0]
+    if base is None:
+        raise ValueError("there are no labelled rows of finished courses to learn from")
+    base = float(base)
+    # At abs(0.5 - base) / max(base, 1 - base), a student whom the classifier is sure of would reach one half.
+    least = 0.99 * abs(0.5 - base) / max(base, 1 - base)
+    fold, seen = F.pmod(F.xxhash64("course_id", F.lit(5)), F.lit(folds)), []
+    for k in range(folds):
+        rest, held = train.filter(fold != k), train.filter(fold == k)
+        if not held.isEmpty() and rest.select("label").distinct().count() == 2:
+            seen.append(fit(rest)(held).select("course_id", "label", "p"))
+    if not seen:
+        return base, least
+
+    def right(kept: float) -> Column:
+        return ((F.lit(base) + kept * (F.col("p") - base) >= 0.5).cast("int") == F.col("label")).cast("int")
+
+    courses = functools.reduce(DataFrame.union, seen).groupBy("course_id").agg(
+        *[F.sum(right(kept) - (F.col("label") == int(base >= 0.5)).cast("int")).alias(f"g{i}") for i, kept in enumerate(KEPT)])
+    gains = courses.agg(*[(F.sum(f"g{i}") - 2 * F.sqrt(F.sum(F.col(f"g{i}") * F.col(f"g{i}")))).alias(f"g{i}") for i in range(len(KEPT))]).first()
+    gain, kept = max(zip(gains, KEPT))
+    return base, kept if gain > 0 else least
+
+
+def predict_cautiously(fit, train: DataFrame, rows: DataFrame) -> DataFrame:
+    """Adds ``p``, the probability of class 1, and ``prediction`` to the rows, deviating from the base rate as far as :func:`trust` allows."""
+    base, kept = trust(fit, train)
+    return _toward(fit(train)(rows), base, kept)
+
+
+def _toward(scored: DataFrame, base: float, kept: float) -> DataFrame:
+    p = F.lit(base) + kept * (F.col("p") - base)
+    return scored.withColumn("p", p).withColumn("prediction", (F.col("p") >= 0.5).cast("int"))
+
+
+def _with_probability(model, rows: DataFrame) -> DataFrame:
+    return model.transform(rows).withColumn("p", vector_to_array("probability").getItem(1))
+
+
+def fit_logistic(train: DataFrame):
+    model = logistic_model(train)
+    return lambda rows: _with_probability(model, rows)
+
+
 def logistic_model(train: DataFrame) -> PipelineModel:
     lr = LogisticRegression(featuresCol="vec", labelCol="label", maxIter=100)
     return Pipeline(stages=[lr]).fit(train)
@@ -60,16 +117,17 @@ def train_and_predict_at_risk(spark: SparkSession, t: Tables, as_of: int = PREDI
                               model_dir: str | None = None) -> DataFrame:
     """Fit on finished courses, save the model, and predict the latest closed range of other courses."""
     train, other = labelled_sets(t, as_of)
+    base, kept = trust(fit_logistic, train)
     model = logistic_model(train)
     if model_dir:
-        model.write().overwrite().save(model_dir)
-        model = PipelineModel.load(model_dir)
+        model.write().overwrite().save(os.path.join(model_dir, "classifier"))
+        spark.createDataFrame([(base, kept)], "base double, kept double").write.mode("overwrite").parquet(os.path.join(model_dir, "trust"))
+        model = PipelineModel.load(os.path.join(model_dir, "classifier"))
+        base, kept = spark.read.parquet(os.path.join(model_dir, "trust")).first()
     ranges = split_ranges(t.course).select("course_id", "range_index", "range_end").filter(F.col("range_end") <= as_of)
     last = ranges.groupBy("course_id").agg(F.max("range_index").alias("range_index"))
     rows = other.join(last, ["course_id", "range_index"])
-    p = model.transform(rows)
-    prob = vector_to_array("probability").getItem(1)
-    return p.select(*KEYS, (prob >= 0.5).cast("int").alias("prediction"), prob.alias("probability"))
+    return _toward(_with_probability(model, rows), base, kept).select(*KEYS, "prediction", F.col("p").alias("probability"))
 
 
 def train_and_predict_at_risk_job(spark: SparkSession, root: str, as_of: int = PREDICTION_AS_OF) -> DataFrame:
@@ -81,7 +139,7 @@ def train_and_predict_at_risk_job(spark: SparkSession, root: str, as_of: int = P
 
 def evaluate_model(spark: SparkSession, t: Tables, iterations: int = 10, share: float = 0.3,
                    max_deviation: float = 0.02, as_of: int = PREDICTION_AS_OF) -> DataFrame:
-    """Repeated hold-out accuracy of the at-risk model: mean, deviation and an instability flag."""
+    """Repeated hold-out accuracy of the plain logistic classifier: mean, deviation and an instability flag."""
     train, _ = labelled_sets(t, as_of)
     scores = []
     for i in range(iterations):
@@ -99,10 +157,6 @@ def evaluate_model_job(spark: SparkSession, root: str, iterations: int = 10) ->
     return evaluate_model(spark, Tables(spark, root), iterations)
 
 
-def _binary_predictions(model, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).select(*KEYS, F.col("prediction").cast("int").alias("prediction"))
-
-
 def adaline(train: DataFrame, max_iter: int = 1000, normalize: bool = True) -> PipelineModel:
     """Squared-loss linear classifier on standardised inputs, labels as -1 and +1."""
     stages = [StandardScaler(inputCol="vec", outputCol="_z", withMean=True, withStd=True)] if normalize else []
@@ -111,10 +165,14 @@ def adaline(train: DataFrame, max_iter: int = 1000, normalize: bool = True) -> P
     return Pipeline(stages=stages + [lin]).fit(train.withColumn("_pm", F.col("label") * 2.0 - 1.0))
 
 
+def fit_adaline(train: DataFrame, max_iter: int = 1000, normalize: bool = True):
+    model = adaline(train, max_iter, normalize)
+    return lambda rows: model.transform(rows).withColumn("p", F.least(F.greatest((F.col("_score") + 1) / 2, F.lit(0.0)), F.lit(1.0)))
+
+
 def adaline_classify_job(spark: SparkSession, root: str, max_iter: int = 1000, normalize: bool = True) -> DataFrame:
     train, test = labelled_sets(Tables(spark, root))
-    m = adaline(train, max_iter, normalize)
-    return m.transform(test).select(*KEYS, (F.col("_score") >= 0).cast("int").alias("prediction"))
+    return predict_cautiously(lambda rows: fit_adaline(rows, max_iter, normalize), train, test).select(*KEYS, "prediction")
 
 
 def random_fourier(vec_array: Column, width: int, components: int = 64, gamma: float | None = None,
@@ -132,27 +190,33 @@ def random_fourier(vec_array: Column, width: int, components: int = 64, gamma: f
     return F.array(*comps)
 
 
+def fit_svm(train: DataFrame, cost: float = 1.0, kernel: str = "rbf"):
+    """A support-vector machine; the logistic function of a row's distance from the border stands for its probability."""
+    def mapped(rows):
+        if kernel != "rbf":
+            return rows
+        return rows.withColumn("_k", array_to_vector(random_fourier(F.col("features"), len(FEATURE_NAMES))))
+
+    rows = materialize(mapped(train))
+    svc = LinearSVC(featuresCol="_k" if kernel == "rbf" else "vec", labelCol="label", regParam=1.0 / (cost * max(rows.count(), 1)), maxIter=100)
+    model = svc.fit(rows)
+    return lambda rows: model.transform(mapped(rows)).withColumn("p", 1 / (1 + F.exp(-vector_to_array("rawPrediction").getItem(1))))
+
+
 def svm_classify_job(spark: SparkSession, root: str, cost: float = 1.0, kernel: str = "rbf") -> DataFrame:
     train, test = labelled_sets(Tables(spark, root))
-    width = len(FEATURE_NAMES)
-    col = "_k" if kernel == "rbf" else "vec"
+    return predict_cautiously(lambda rows: fit_svm(rows, cost, kernel), train, test).select(*KEYS, "prediction")
 
-    def feats(df):
-        if kernel == "rbf":
-            return df.withColumn("_k", array_to_vector(random_fourier(F.col("features"), width)))
-        return df
-    mapped = materialize(feats(train))
-    n = max(mapped.count(), 1)
-    svc = LinearSVC(featuresCol=col, labelCol="label", regParam=1.0 / (cost * n), maxIter=100)
-    model = svc.fit(mapped)
-    return _binary_predictions(model, feats(test))
+
+def fit_mlp(train: DataFrame, hidden=(8,)):
+    layers = [len(FEATURE_NAMES), *hidden, 2]
+    model = MultilayerPerceptronClassifier(featuresCol="vec", labelCol="label", layers=layers, seed=3, maxIter=200).fit(train)
+    return lambda rows: _with_probability(model, rows)
 
 
 def mlp_classify_job(spark: SparkSession, root: str, hidden=(8,)) -> DataFrame:
     train, test = labelled_sets(Tables(spark, root))
-    layers = [len(FEATURE_NAMES), *hidden, 2]
-    m = MultilayerPerceptronClassifier(featuresCol="vec", labelCol="label", layers=layers, seed=3, maxIter=200).fit(train)
-    return _binary_predictions(m, test)
+    return predict_cautiously(lambda rows: fit_mlp(rows, hidden), train, test).select(*KEYS, "prediction")
 
 
 def transformer_chain(train: DataFrame, stages=None) -> Pipeline:

@@ -143,3 +143,37 @@ def test_kmeans_consistent(spark):
         x = feats[r.sample_id]
         d = [sum((a - b) ** 2 for a, b in zip(x, c)) for c in centroids.values()]
         assert sum((a - b) ** 2 for a, b in zip(x, r.centroid)) <= min(d) + 1e-9
+
+
+def test_a_classifier_counts_only_if_it_gains_on_unseen_courses(spark):
+    # Class 1 is rarer. In every course the signal is right for all students, or, as noise, in half of the courses only.
+    rows = [(c, i, int(i % 3 == 0), float(i % 3 == 0), float((i % 3 == 0) == (c % 2 == 0))) for c in range(20) for i in range(9)]
+    train = spark.createDataFrame(rows, "course_id long, student long, label int, signal double, noise double")
+
+    def reads(name):
+        return lambda _: lambda rows: rows.withColumn("p", F.col(name))
+
+    base, kept = md.trust(reads("signal"), train)
+    assert base == pytest.approx(1 / 3) and kept > 0.25
+    assert md._accuracy(md.predict_cautiously(reads("signal"), train, train)) == 1
+    assert md.trust(reads("noise"), train)[1] < 0.25
+    cautious = md.predict_cautiously(reads("noise"), train, train)
+    assert md._accuracy(cautious) == pytest.approx(2 / 3) and cautious.select("p").distinct().count() == 2
+
+
+@pytest.mark.parametrize("fit", [md.fit_logistic, md.fit_adaline, md.fit_svm, md.fit_mlp])
+def test_probabilities_tell_separate_classes_apart(spark, fit):
+    rng = np.random.default_rng(3)
+    width = len(md.FEATURE_NAMES)
+    rows = [([float(x) for x in rng.normal(0.8 if k % 2 else -0.8, 0.1, width)], k % 2) for k in range(60)]
+    train = spark.createDataFrame(rows, "features array<double>, label int").withColumn("vec", array_to_vector("features"))
+    scored = fit(train)(train)
+    assert scored.filter("(p >= 0.5) = (label = 1) and p between 0 and 1").count() == 60
+
+
+def test_at_risk_model_is_no_worse_than_the_larger_class(spark):
+    train, _ = md.labelled_sets(md.Tables(spark, data_root("sf0.1")))
+    for seed in (1, 7):
+        known, held = md.holdout(train, 0.3, seed)
+        share = held.agg(F.avg("label")).first()[0]
+        assert md._accuracy(md.predict_cautiously(md.fit_logistic, known, held)) >= max(share, 1 - share) - 1e-9
