@@ -152,13 +152,14 @@ def question_statistics(quiz_attempt: DataFrame) -> DataFrame:
 
     Over finished, non-preview attempts, with a missing mark read as 0. Discrimination is the
     correlation of the question's mark with the rest of the attempt; efficiency divides their
-    covariance by the covariance of the two lists each sorted ascending.
+    covariance by the covariance of the two lists each sorted ascending. Exploded responses outnumber what
+    Spark estimates from the table's size, so the joins ask for a merge join instead of a broadcast.
     """
     from pyspark.sql import Window
     a = finished_attempts(quiz_attempt).select("id", "quiz", F.explode("responses").alias("r"))
     r = a.select("id", "quiz", "r.questionid", F.coalesce("r.mark", F.lit(0.0)).alias("mark"), "r.maxmark")
     tot = r.groupBy("id").agg(F.sum("mark").alias("_total"))
-    r = r.join(tot, "id").withColumn("other", F.col("_total") - F.col("mark"))
+    r = r.join(tot.hint("merge"), "id").withColumn("other", F.col("_total") - F.col("mark"))
     key = ["quiz", "questionid"]
     base = r.groupBy(*key).agg(
         F.count("*").alias("attempts"),
@@ -169,8 +170,8 @@ def question_statistics(quiz_attempt: DataFrame) -> DataFrame:
     wo = Window.partitionBy(*key).orderBy("other", "id")
     ms = r.select(*key, F.row_number().over(wm).alias("_k"), F.col("mark").alias("_sm"))
     os_ = r.select(*key, F.row_number().over(wo).alias("_k"), F.col("other").alias("_so"))
-    sorted_cov = ms.join(os_, key + ["_k"]).groupBy(*key).agg(F.covar_pop("_sm", "_so").alias("_scov"))
-    out = base.join(sorted_cov, key)
+    sorted_cov = ms.join(os_.hint("merge"), key + ["_k"]).groupBy(*key).agg(F.covar_pop("_sm", "_so").alias("_scov"))
+    out = base.join(sorted_cov.hint("merge"), key)
     return out.select(*key, "attempts", "facility", "discrimination",
                       F.when(F.col("_scov") != 0, 100 * F.col("_cov") / F.col("_scov")).alias("efficiency"))
 

@@ -44,3 +44,13 @@ def test_pass_mark(spark):
     m = spark.createDataFrame([Row(id=7, gradepass=Decimal(50))], "id long, gradepass decimal(10,5)")
     got = {r.userid: r.state for r in gr.completion_by_grade(g, m).collect()}
     assert got == {1: "failed", 2: "passed"}
+
+
+def test_question_statistics_broadcast_no_responses(spark, capsys):
+    attempts = spark.range(4).selectExpr(
+        "id", "1L AS quiz", "false AS preview", "'finished' AS state",
+        "array(named_struct('questionid', 7L, 'mark', id / 4D, 'maxmark', 1D), named_struct('questionid', 8L, 'mark', 0.5D, 'maxmark', 1D)) AS responses")
+    got = gr.question_statistics(attempts)
+    got.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {r.questionid: (r.attempts, r.facility) for r in got.collect()} == {7: (4, 37.5), 8: (4, 50.0)}
