@@ -44,11 +44,14 @@ def forum_tokens_job(spark: SparkSession, root: str, mode: str = "word", stop_wo
 
 
 def tf_idf(docs: DataFrame, id_col: str = "post_id", tokens_col: str = "tokens") -> DataFrame:
-    """Raw term count times ``log10(N / df)``, with no smoothing or normalisation."""
+    """Raw term count times ``log10(N / df)``, with no smoothing or normalisation.
+
+    The vocabulary grows with the texts, so it meets the counts in a merge join and is never broadcast.
+    """
     n_docs = docs.count()
     tf = docs.select(id_col, F.explode(tokens_col).alias("token")).groupBy(id_col, "token").agg(F.count("*").alias("tf"))
     df = tf.groupBy("token").agg(F.count("*").alias("df"))
-    out = tf.join(df, "token")
+    out = tf.join(df.hint("merge"), "token")
     return out.select(id_col, "token", "tf", "df",
                       (F.col("tf") * F.log10(F.lit(float(n_docs)) / F.col("df"))).alias("weight"))
 

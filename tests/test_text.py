@@ -53,3 +53,10 @@ def test_ngrams(spark):
     assert w == {("ab", 1): 2, ("cd", 1): 1, ("ab cd", 2): 1, ("cd ab", 2): 1}
     c = {r.ngram: r["count"] for r in txt.char_ngram_counts(df).collect()}
     assert c == {"a": 2, "b": 2, "c": 1, "d": 1, "ab": 2, "cd": 1}
+
+
+def test_tf_idf_broadcasts_no_vocabulary(spark, capsys):
+    got = txt.tf_idf(spark.sql("SELECT * FROM VALUES (1, array('ab', 'cd', 'ab')), (2, array('ab')) AS docs(post_id, tokens)"))
+    got.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {(r.post_id, r.token): (r.tf, r.df) for r in got.collect()} == {(1, "ab"): (2, 2), (1, "cd"): (1, 1), (2, "ab"): (1, 2)}
