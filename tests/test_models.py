@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.operators import features as fe
 from learnlytics.operators import models as md
+from learnlytics.operators import nearest
 from tests.conftest import data_root
 
 
@@ -71,6 +72,13 @@ def test_knn_answers_far_from_the_usual_range(spark):
     assert {r.sample_id: r.prediction for r in md.knn_classify(train, test, k=1).collect()} == {"s000": 1, "s001": 0}
 
 
+def test_knn_splits_one_stored_table(spark):
+    both = md.materialize(samples(spark, [([float(i)] * 7, i // 3) for i in range(6)]))
+    known, asked = both.filter("sample_id <> 's001'"), both.filter("sample_id = 's001'")
+    pairs = md.knn_classify(known, asked, k=1).join(asked.select(*md.KEYS, "label"), md.KEYS)
+    assert [(r.sample_id, r.prediction, r.label) for r in pairs.collect()] == [("s001", 0, 0)]
+
+
 def test_knn_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     train_rows = [(list(np.round(rng.uniform(-1, 1, 7), 1)), int(rng.integers(0, 2))) for _ in range(60)]
@@ -93,6 +101,23 @@ def test_knn_matches_brute_force(spark):
         assert got[f"ts{j:03d}"] == want
 
 
+@pytest.mark.parametrize("metric", nearest.METRICS)
+def test_nearest_rows_over_many_cells_match_brute_force(spark, monkeypatch, metric):
+    monkeypatch.setattr(nearest, "CELL_ROWS", 40)
+    monkeypatch.setattr(nearest, "GROUP_ROWS", 7)
+    rng = np.random.default_rng(8)
+    # The first two coordinates are the same everywhere; the others often tie.
+    rows, vectors = (np.hstack([np.ones((n, 2)), np.round(rng.uniform(-1, 1, (n, 2)) * 8) / 8]) for n in (500, 60))
+    vectors = np.unique(vectors, axis=0)
+    known = spark.createDataFrame([(r.tolist(), i, i % 2) for i, r in enumerate(rows)], "features array<double>, _order long, label int")
+    asked = spark.createDataFrame([(v.tolist(),) for v in vectors], "features array<double>")
+    got = {tuple(r.features): [(x.d, x._order, x.label) for x in r.near] for r in nearest.nearest_rows(known, asked, 3, metric).collect()}
+    assert len(got) == len(vectors)
+    for v in vectors:
+        d = nearest._measure((rows - v).T, metric)
+        assert got[tuple(v)] == [(d[i], i, i % 2) for i in np.lexsort((np.arange(len(rows)), d))[:3]]
+
+
 def test_radius_pairs_match_brute_force(spark):
     rng = np.random.default_rng(4)
     pts = [list(np.round(rng.uniform(-1, 1, 4), 2)) for _ in range(40)]
