@@ -202,3 +202,17 @@ def test_at_risk_model_is_no_worse_than_the_larger_class(spark):
         known, held = md.holdout(train, 0.3, seed)
         share = held.agg(F.avg("label")).first()[0]
         assert md._accuracy(md.predict_cautiously(md.fit_logistic, known, held)) >= max(share, 1 - share) - 1e-9
+
+
+def test_metrics_compute_predictions_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def predict(actual):
+        seen.add(1)
+        return min(actual, 1)
+
+    pairs = spark.range(6).select((F.col("id") % 3).cast("int").alias("actual")).withColumn("predicted", predict("actual"))
+    got = {(r.actual, r.predicted): (r["count"], r.accuracy) for r in md.classification_metrics(pairs).collect()}
+    assert len(got) == 9 and got[2, 1] == (2, pytest.approx(2 / 3)) and got[2, 2][0] == 0
+    assert seen.value == 6
