@@ -25,13 +25,18 @@ RAW_LOG_SCHEMA = T.StructType([*SCHEMAS["logstore"].fields, T.StructField("event
 
 
 def raw_log(log: DataFrame) -> DataFrame:
-    """The log with each id once and its UTC ``event_date``."""
-    return log.dropDuplicates(["id"]).withColumn("event_date", utc_date("timecreated"))
+    """The log with each id once and its UTC ``event_date``.
+
+    Ranges of date and id split a busy day over several tasks. Copies of a row share both, so they meet in one
+    range and are dropped there, without another shuffle.
+    """
+    return (log.withColumn("event_date", utc_date("timecreated")).repartitionByRange("event_date", "id")
+            .dropDuplicates(["event_date", "id"]))
 
 
 def write_raw_log(log: DataFrame, path: str) -> None:
-    """Replaces the days present in ``log``. Ranges of date and id split a busy day over several tasks."""
-    (raw_log(log).repartitionByRange("event_date", "id").write.mode("overwrite")
+    """Replaces the days present in ``log``."""
+    (raw_log(log).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
 
 

@@ -55,3 +55,13 @@ def test_clean_then_run_equals_a_first_run(spark):
     assert again.last_date == first.last_date
     mart = spark.read.parquet(os.path.join(wh, "cp_versions", "v000003", "cp_student_resource_access"))
     assert sorted(mart.collect()) == sorted(pf.student_resource_access(later).collect())
+
+
+def test_raw_log_drops_copies_in_its_only_shuffle(spark, capsys):
+    log = spark.range(6).selectExpr("id % 4 AS id", "86400 * (id % 2) AS timecreated", "'viewed' AS action")
+    got = pf.raw_log(log)
+    got.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "rangepartitioning" in plan
+    assert sorted((r.id, r.event_date.isoformat()) for r in got.collect()) == [
+        (0, "1970-01-01"), (1, "1970-01-02"), (2, "1970-01-01"), (3, "1970-01-02")]
