@@ -24,17 +24,21 @@ def read_export(spark: SparkSession, path: str, row_type: T.StructType) -> DataF
 def export_user_data(spark: SparkSession, tables: dict[str, DataFrame], users: DataFrame, out_dir: str) -> DataFrame:
     """Writes the rows of ``users`` (one column of ids, repeated ones count once) and returns their number per user and table.
 
-    Each table has a folder of JSON lines ``{"user": id, "row": {...}}`` with all columns, NULLs written out. Each user's lines
-    stand together, and a user with very many rows is spread over several files. Copies of a log row are one row.
+    Each table has a folder of gzipped JSON lines ``{"user": id, "row": {...}}`` with all columns, NULLs written out. Each user's
+    lines stand together, and a user with very many rows is spread over several files. Copies of a log row are one row; they have
+    the same user and id, so they meet where the lines are put in order.
     """
     ids = users.select(F.col(users.columns[0]).cast("long").alias("user")).distinct()
     counts = None
     for name, owner in PERSONAL:
-        rows = tables[name].dropDuplicates(["id"]) if name == "logstore" else tables[name]
+        rows = tables[name]
         path = os.path.join(out_dir, name)
-        found = rows.select(F.col(owner).alias("user"), F.struct(*rows.columns).alias("row")).join(ids, "user", "left_semi")
-        (found.repartitionByRange("user", "row.id").sortWithinPartitions("user", "row.id")
-         .write.option("ignoreNullFields", False).json(path))
+        found = rows.select(F.col(owner).alias("user"), "id", F.struct(*rows.columns).alias("row")).join(ids, "user", "left_semi")
+        found = found.repartitionByRange("user", "id")
+        if name == "logstore":
+            found = found.dropDuplicates(["user", "id"])
+        (found.sortWithinPartitions("user", "id").drop("id")
+         .write.option("ignoreNullFields", False).json(path, compression="gzip"))
         written = (read_export(spark, path, rows.schema).groupBy(F.col("user").alias("userid"))
                    .agg(F.count("*").alias("rows")).select("userid", F.lit(name).alias("table_name"), "rows"))
         counts = written if counts is None else counts.union(written)

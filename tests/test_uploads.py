@@ -56,3 +56,4 @@ def test_export_holds_all_rows_of_those_who_asked(spark):
         back = read_export(spark, f"{out}/{name}", SCHEMAS[name]).select("row.*")
         owner = dict(PERSONAL)[name]
         assert back.count() == wanted and back.exceptAll(tables[name].filter(f"{owner} = 7").distinct()).isEmpty()
+        assert all(f.endswith(".json.gz") for f in os.listdir(f"{out}/{name}") if f.startswith("part-"))
