@@ -50,3 +50,15 @@ def test_feature_matrix_shape(spark):
     assert rows and all(len(r.features) == len(ind.FEATURE_NAMES) for r in rows)
     assert all(-1.0 <= v <= 1.0 for r in rows for v in r.features)
     assert len({(r.sample_id, r.range_index) for r in rows}) == len(rows)
+
+
+def test_events_are_reduced_before_a_shuffle_and_copies_are_one_submission(spark, capsys):
+    # User 1 submitted once, logged twice; user 2 submitted twice.
+    log = spark.sql("""SELECT *, 70 AS contextlevel, 9L AS contextinstanceid, 'c' AS crud, 'submission' AS target, 'submitted' AS action,
+        'mod_assign' AS component FROM VALUES (1L, 1L, 15L), (1L, 1L, 15L), (2L, 2L, 15L), (3L, 2L, 15L) AS log(id, userid, timecreated)""")
+    modules = spark.sql("SELECT 9L AS id, 5L AS course, 'assign' AS modname")
+    ranges = spark.sql("SELECT 5L AS course_id, 0 AS range_index, 10L AS range_start, 20L AS range_end")
+    got = ind.module_levels(log, modules, ranges)
+    got.explain()
+    assert "hashpartitioning(id#" not in capsys.readouterr().out
+    assert {r.userid: (r.cognitive, r.social) for r in got.collect()} == {1: (2, 2), 2: (5, 2)}
