@@ -146,6 +146,36 @@ def test_dbscan_two_blobs(spark):
     assert "s009" not in got
 
 
+def _brute_dbscan(points, eps, min_samples):
+    near = np.sqrt(((points[:, None] - points[None]) ** 2).sum(-1)) < eps
+    core, cluster, number = near.sum(1) >= min_samples, {}, 0
+    for start in np.flatnonzero(core):
+        if start not in cluster:
+            todo = [start]
+            while todo:
+                i = todo.pop()
+                if cluster.setdefault(i, number) == number and core[i]:
+                    todo += [j for j in np.flatnonzero(near[i]) if j not in cluster]
+            number += 1
+    return cluster
+
+
+@pytest.mark.parametrize("width, eps, min_samples", [(2, 0.12, 4), (3, 0.3, 6), (1, 0.01, 3)])
+def test_dbscan_equals_all_distances(spark, width, eps, min_samples):
+    points = np.random.default_rng(width).uniform(-1, 1, (150, width)).round(2)
+    df = samples(spark, [(p, 0) for p in points.tolist()])
+    got = {int(r.sample_id[1:]): r.cluster for r in md.dbscan(df, eps, min_samples).collect()}
+    assert got == _brute_dbscan(points, eps, min_samples)
+
+
+def test_dbscan_stores_no_pairs_of_points(spark, monkeypatch):
+    stored, store = [], md.materialize
+    monkeypatch.setattr(md, "materialize", lambda df: stored.append(store(df)) or stored[-1])
+    points = np.random.default_rng(3).uniform(0, 1, (400, 2)).tolist()
+    assert md.dbscan(samples(spark, [(p, 0) for p in points]), eps=0.5).count() == 400
+    assert max(df.count() for df in stored) <= 1000
+
+
 def test_classifiers_beat_majority(spark):
     t = md.Tables(spark, data_root("sf0.01"))
     train, _ = md.labelled_sets(t)
