@@ -34,10 +34,10 @@ CAPACITY = 2048
 #: Token put after each document.
 END = np.uint32(0).tobytes()
 #: Words and terms kept with their ids in each Python worker (twice as many at most), and the longest term that is kept.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 350_000
 CACHED_LENGTH = 48
 #: Characters whose words are looked up together; longer texts are encoded on their own.
-LONG_TEXT = 8_000_000
+LONG_TEXT = 5_000_000
 
 PIECE = T.StructType([T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
                       T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())])
@@ -122,22 +122,20 @@ class WordTokenizer:
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         starts, number = np.cumsum(sizes) - sizes, sizes[word]
         ends = np.append(0, np.cumsum(number))
-        flat = np.frombuffer(b"".join(ids), "<u4")[np.arange(ends[-1]) + np.repeat(starts[word] - ends[:-1], number)].tobytes()
+        place = np.repeat(starts[word] - ends[:-1], number)
+        place += np.arange(ends[-1])
+        flat = np.frombuffer(b"".join(ids), "<u4")[place].tobytes()
         borders = (4 * ends[words.offsets.to_numpy()]).tolist()
         return [flat[i:j] if plain else self.encode(text) for text, plain, i, j in zip(texts, usual, borders, borders[1:])]
 
 
-def _groups(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in order, in lists of about ``LONG_TEXT`` characters."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size > LONG_TEXT:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+def _groups(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``LONG_TEXT`` bytes; only one list at a time is in memory beside the array."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    borders = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // LONG_TEXT)) + 1
+    for start, end in zip([0, *borders.tolist()], [*borders.tolist(), len(texts)]):
+        yield [text or "" for text in texts[start:end].to_pylist()]
+        pa.default_memory_pool().release_unused()
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -161,7 +159,7 @@ def tokenized_pieces(documents: DataFrame, capacity: int = CAPACITY, definition:
         tokenizer = _tokenizers[name]
         for texts in batches:
             out = []
-            for ids in chain.from_iterable(map(tokenizer.encode_all, _groups([text or "" for text in texts.to_pylist()]))):
+            for ids in chain.from_iterable(map(tokenizer.encode_all, _groups(texts))):
                 ids += END
                 out.append([{"piece": k, "start": k * capacity, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
                             for k, part in enumerate(ids[i:i + 4 * capacity] for i in range(0, len(ids), 4 * capacity))])
