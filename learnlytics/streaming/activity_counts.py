@@ -34,6 +34,8 @@ from learnlytics.streaming.common import (id_block, new_by_id, path_exists, read
                                           table_stream, write_batch)
 
 MART = "activity_counts_daily"
+#: Columns of the log that the counts need.
+VIEW_INPUTS = ["id", "courseid", "component", "action", "contextlevel", "timecreated"]
 
 
 def _paths(warehouse: str) -> dict[str, str]:
@@ -49,7 +51,8 @@ def _seconds(lateness: str) -> int:
 
 def activity_batch(spark: SparkSession, batch: DataFrame, batch_id: int, warehouse: str, lateness_s: int) -> None:
     p = _paths(warehouse)
-    batch = batch.persist()
+    # Only these columns are kept in memory; whole log rows would be several times as large.
+    batch = batch.select(*VIEW_INPUTS).persist()
     try:
         seen = read_batches(spark, p["stream_progress"], "max_time long", before=batch_id).agg(F.max("max_time")).first()[0]
         kept = kept_views(batch).withColumn("event_date", utc_date("timecreated"))

@@ -99,6 +99,14 @@ def test_activity_stream_drops_late_rows_then_repair_matches_batch(spark):
         tuple(r) for r in daily_activity(log).collect())
 
 
+def test_activity_batch_reads_only_the_columns_it_counts(spark):
+    base, _ = _landing(spark)
+    batch = spark.createDataFrame([_row(1, T0), _row(2, T0 + DAY)], SCHEMAS["logstore"])
+    unread = F.when(F.col("id") > 0, F.raise_error(F.lit("this column is not needed"))).cast("string")
+    activity_counts.activity_batch(spark, batch.withColumn("other", unread), 0, base, DAY)
+    assert read_daily_mart(spark, os.path.join(base, activity_counts.MART)).count() == 2
+
+
 def test_online_users_matches_brute_force(spark):
     base, landing = _landing(spark)
     rows = [_row(1, T0 + 10, user=5), _row(2, T0 + 70, user=6), _row(3, T0 + 70, user=0), _row(4, T0 + 400, user=5)]
