@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from learnlytics.config import materialize
 from learnlytics.functions.columns import utc_date
 from learnlytics.streaming.common import new_by_id, path_exists, read_batches, run_to_end, write_batch
 
@@ -71,7 +72,8 @@ def alert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, rules: Dat
         return
     longest = watches.agg(F.max("timewindow")).first()[0]
     near = events.filter(F.col("event_date").between(utc_date(F.lit(span["first"] - 2 * longest)), utc_date(F.lit(span["last"] + 2 * longest))))
-    write_batch(frequent_events(near, watches, fresh), alerts, batch_id)
+    # Stored first, as writing a batch reads it twice.
+    write_batch(materialize(frequent_events(near, watches, fresh)), alerts, batch_id)
 
 
 def stream_event_alerts(spark: SparkSession, source: DataFrame, rules: DataFrame, warehouse: str, checkpoint: str) -> None:

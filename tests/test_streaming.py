@@ -107,6 +107,26 @@ def test_activity_batch_reads_only_the_columns_it_counts(spark):
     assert read_daily_mart(spark, os.path.join(base, activity_counts.MART)).count() == 2
 
 
+def test_alerts_of_a_batch_are_worked_out_once(spark, monkeypatch):
+    base, _ = _landing(spark)
+    worked_out, plain = spark.sparkContext.accumulator(0), event_alerts.frequent_events
+
+    def counted(*args):
+        found = plain(*args)
+
+        def count(batches):
+            for batch in batches:
+                worked_out.add(batch.num_rows)
+                yield batch
+        return found.mapInArrow(count, found.schema)
+
+    monkeypatch.setattr(event_alerts, "frequent_events", counted)
+    rules = spark.createDataFrame([(1, 7, SUBMITTED, None, 2, 600)], "rule_id long, userid long, eventname string, courseid long, frequency long, timewindow long")
+    batch = spark.createDataFrame([_row(i, T0 + i, event=SUBMITTED) for i in range(4)], SCHEMAS["logstore"])
+    event_alerts.alert_batch(spark, batch, 0, rules, base)
+    assert event_alerts.read_alerts(spark, rules, base).count() == worked_out.value == 3
+
+
 def test_online_users_matches_brute_force(spark):
     base, landing = _landing(spark)
     rows = [_row(1, T0 + 10, user=5), _row(2, T0 + 70, user=6), _row(3, T0 + 70, user=0), _row(4, T0 + 400, user=5)]
