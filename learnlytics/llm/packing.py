@@ -33,11 +33,15 @@ from learnlytics.llm.documents import full_text, read_table, shuffle_partitions,
 CAPACITY = 2048
 #: Token put after each document.
 END = np.uint32(0).tobytes()
-#: Words and terms kept with their ids in each Python worker (twice as many at most), and the longest term that is kept.
+#: Words and terms of unusual texts kept with their ids in each Python worker (twice as many at most), and the longest term that is
+#: kept or merged together with others.
 CACHED_WORDS = 350_000
 CACHED_LENGTH = 48
 #: Characters whose words are looked up together; longer texts are encoded on their own.
-LONG_TEXT = 5_000_000
+LONG_TEXT = 12_000_000
+
+#: Bytes of terms that are merged together; few enough for a processor's cache.
+MERGED_TOGETHER = 100_000
 
 PIECE = T.StructType([T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
                       T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())])
@@ -55,6 +59,16 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 UNUSUAL = re.compile("[^\\x00-\u024f]|[" + "".join(c for c in USUAL if not c.lower() <= USUAL[-1] or len(c.lower()) > 1) + "]|<\\|(?:start|end)oftext\\|>")
 
 
+def _is_usual(text: str) -> bool:
+    if "<|" not in text:
+        try:
+            text.encode("latin-1")  # faster than the search, which finds nothing in these characters
+            return True
+        except UnicodeEncodeError:
+            pass
+    return not UNUSUAL.search(text)
+
+
 def _byte_letters() -> list[str]:
     """The letter that stands for each byte in a byte-level vocabulary: itself if visible, else the next one from 256 on."""
     visible = [33 <= b <= 126 or 161 <= b <= 172 or b >= 174 for b in range(256)]
@@ -66,11 +80,109 @@ NORMALIZER = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"},
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
+#: Marks a pair of tokens that is never merged.
+NO_MERGE = np.int64(2**62)
+
+
+class PairMerges:
+    """The merges of a byte-level vocabulary, done for many terms at once.
+
+    In each round every term merges its leftmost pair of the lowest rank, as the library does for a single term.
+    """
+
+    def __init__(self, model: dict):
+        if model.get("dropout") or model.get("continuing_subword_prefix") or model.get("ignore_merges"):
+            raise ValueError("this tokenizer merges pairs in another way than sequence packing does")
+        vocabulary = model["vocab"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        keys = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in pairs], np.int64)
+        order = np.argsort(keys)
+        # Ranks stand in the upper half of a number, so that a position can be added to them.
+        self.keys, self.rank = keys[order], order << 32
+        self.joined = np.array([vocabulary[left + right] for left, right in pairs], np.int32)
+        # Bytes come first, then the same bytes as the last one of a term.
+        self.letters = np.array([vocabulary[letter + end] for end in ("", model.get("end_of_word_suffix") or "") for letter in _byte_letters()], np.int32)
+        self.letter_ranks = self.ranks(np.repeat(self.letters, 512), np.tile(self.letters, 512))
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left.astype(np.int64) << 32 | right
+        found = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[found] == keys, self.rank[found], NO_MERGE)
+
+    def merge(self, text: np.ndarray, starts: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+        """For each byte of the terms that begin at ``starts`` the token that begins there, or -1; none for ``skipped`` terms."""
+        out = np.full(len(text), -1, np.int32)
+        sizes = np.diff(starts, append=len(text))
+        letters = text.astype(np.int32)
+        letters[starts + sizes - 1] += 256
+        ranks = np.append(self.letter_ranks[letters[:-1] << 9 | letters[1:]], NO_MERGE)
+        ranks[starts + sizes - 1] = NO_MERGE
+        ids, place, active = self.letters[letters], np.arange(len(text), dtype=np.int32), ~skipped
+        ids, place, ranks, sizes = *(column[np.repeat(active, sizes)] for column in (ids, place, ranks)), sizes[active]
+        while len(sizes):
+            lowest = np.minimum.reduceat(ranks + np.arange(len(ranks)), np.cumsum(sizes) - sizes)
+            active = lowest < NO_MERGE
+            if not active.all():
+                kept = np.repeat(active, sizes)
+                out[place[~kept]] = ids[~kept]
+                ids, place, ranks, sizes = ids[kept], place[kept], ranks[kept], sizes[active]
+                lowest = lowest[active] - np.cumsum(~kept)[lowest[active] & 0xFFFFFFFF]
+            left = lowest & 0xFFFFFFFF
+            ids[left] = self.joined[lowest >> 32]
+            kept = np.ones(len(ids), bool)
+            kept[left + 1] = False
+            ids, place, ranks, sizes = ids[kept], place[kept], ranks[kept], sizes - 1
+            left -= np.arange(len(left))
+            ends = np.cumsum(sizes)
+            ranks[left] = NO_MERGE
+            inner = left[left + 1 < ends]
+            ranks[inner] = self.ranks(ids[inner], ids[inner + 1])
+            inner = left[left > ends - sizes]
+            ranks[inner - 1] = self.ranks(ids[inner - 1], ids[inner])
+        return out
+
+
+#: Class of each usual character: 1 for letters, 2 for numbers, 0 for others that are no white space.
+CLASSES = np.array([{"L": 1, "N": 2}.get(unicodedata.category(c)[0], 0) for c in USUAL], np.int8)
+
+
+def _term_starts(text: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where the terms of ``TERM`` begin in the UTF-8 bytes of usual words that begin at ``words``."""
+    after = np.append(text[1:], [0]).astype(np.int16)
+    kinds = CLASSES[np.where(text < 128, text, (text.astype(np.int16) & 31) << 6 | after & 63) % len(CLASSES)]
+    inside = text & 192 == 128
+    kinds[inside] = kinds[np.flatnonzero(inside) - 1]
+    starts = np.append(True, (kinds[1:] != kinds[:-1]) | (kinds[1:] == 2)) & ~inside
+    starts[words] = True
+    quotes = np.flatnonzero((text == 39) & starts)
+    if len(quotes):
+        first = np.zeros(len(text) + 4, bool)
+        first[words] = first[len(text):] = True
+        padded = np.append(text, np.zeros(3, np.uint8))
+        one, two = padded[quotes + 1], padded[quotes + 2]
+        short = np.isin(one, list(b"stmd")) & ~first[quotes + 1]
+        long = (np.isin(one, list(b"rv")) & (two == ord("e")) | (one == ord("l")) & (two == ord("l"))) & ~first[quotes + 1] & ~first[quotes + 2]
+        starts[quotes[short | long] + 1] = False
+        ends = np.append(quotes[short] + 2, quotes[long] + 3)
+        starts[ends[ends < len(text)]] = True
+    return np.flatnonzero(starts)
+
+
+def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Borders and bytes of texts or binary values with 64-bit offsets."""
+    borders = np.frombuffer(values.buffers()[1], np.int64)[values.offset:values.offset + len(values) + 1]
+    return borders - borders[0], np.frombuffer(values.buffers()[2] or b"", np.uint8)[borders[0]:borders[-1]]
+
+
+def _binary(borders: np.ndarray, content: np.ndarray) -> pa.LargeBinaryArray:
+    return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(borders), pa.py_buffer(content)])
+
+
 class WordTokenizer:
-    """A tokenizer that splits lower-case text into terms and drops white space, with the ids of frequent words kept.
+    """A tokenizer that splits lower-case text into terms and drops white space.
 
-    Terms don't depend on each other, and none goes over white space. So each word between blanks is looked up whole; a new one
-    is split into its terms, and the library's merges run once for a new term.
+    Terms don't depend on each other, and none goes over white space. So the distinct words of many texts are split into terms
+    and merged together. Texts with unusual characters are encoded on their own, with the ids of frequent words kept.
     """
 
     def __init__(self, definition: str):
@@ -79,6 +191,7 @@ class WordTokenizer:
             raise ValueError("this tokenizer normalises or splits texts in another way than sequence packing does")
         self.tokenizer = Tokenizer.from_str(definition)
         self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.merges = PairMerges(rules["model"])
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -103,7 +216,7 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """Ids of the text as little-endian 32-bit integers."""
-        if text.isascii() and "<|" not in text or not UNUSUAL.search(text):
+        if _is_usual(text):
             return self._usual(text)
         out = []
         for unusual, words in groupby(text.replace("\n", " ").split(" "), key=lambda word: bool(UNUSUAL.search(word))):
@@ -111,22 +224,40 @@ class WordTokenizer:
             out.append(np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes() if unusual else self._usual(part))
         return b"".join(out)
 
+    def _term_ids(self, terms: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """Ids of each of some terms that are not empty."""
+        borders, text = _buffers(terms)
+        tokens = np.empty(len(text), np.int32)
+        cuts = np.searchsorted(borders, np.arange(0, len(text), MERGED_TOGETHER))
+        for first, last in zip(cuts, [*cuts[1:], len(terms)]):
+            if first < last:
+                start, end = borders[first], borders[last]
+                tokens[start:end] = self.merges.merge(text[start:end], borders[first:last] - start, np.diff(borders[first:last + 1]) > CACHED_LENGTH)
+        for k in np.flatnonzero(np.diff(borders) > CACHED_LENGTH).tolist():
+            ids = np.frombuffer(self._merged(terms[k].as_py().decode()), np.int32)
+            tokens[borders[k]:borders[k] + len(ids)] = ids
+        found = tokens >= 0
+        return _binary(4 * np.append(0, np.cumsum(found))[borders], tokens[found])
+
+    def _word_ids(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """Ids of each of some usual words."""
+        borders, text = _buffers(words)
+        if not len(text):
+            return pa.array([b""] * len(words), pa.large_binary())
+        starts = np.append(_term_starts(text, borders[:-1][np.diff(borders) > 0]), len(text))
+        terms = _binary(starts, text).dictionary_encode()
+        ends, ids = _buffers(self._term_ids(terms.dictionary).take(terms.indices))
+        return _binary(ends[np.searchsorted(starts, borders)], ids)
+
     def encode_all(self, texts: list[str]) -> list[bytes]:
-        """Ids of some texts; each distinct word of them is looked up once."""
-        usual = [len(text) <= LONG_TEXT and not SEPARATORS.search(text) and (text.isascii() and "<|" not in text or not UNUSUAL.search(text)) for text in texts]
+        """Ids of some texts; each distinct word of them is encoded once."""
+        usual = [len(text) <= LONG_TEXT and _is_usual(text) and not SEPARATORS.search(text) for text in texts]
         words = pc.utf8_split_whitespace(pa.array([text.lower() if plain else "" for text, plain in zip(texts, usual)], pa.large_string()))
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        ids = [known or self._learned(new) for known, new in zip(map(self.recent.get, distinct), distinct)]
-        word = coded.indices.to_numpy()
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts, number = np.cumsum(sizes) - sizes, sizes[word]
-        ends = np.append(0, np.cumsum(number))
-        place = np.repeat(starts[word] - ends[:-1], number)
-        place += np.arange(ends[-1])
-        flat = np.frombuffer(b"".join(ids), "<u4")[place].tobytes()
-        borders = (4 * ends[words.offsets.to_numpy()]).tolist()
-        return [flat[i:j] if plain else self.encode(text) for text, plain, i, j in zip(texts, usual, borders, borders[1:])]
+        ids = self._word_ids(coded.dictionary).take(coded.indices)
+        ends, flat = _buffers(ids)
+        borders = ends[words.offsets.to_numpy()].tolist()
+        return [flat[i:j].tobytes() if plain else self.encode(text) for text, plain, i, j in zip(texts, usual, borders, borders[1:])]
 
 
 def _groups(texts: pa.Array) -> Iterator[list[str]]:
