@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,11 @@ from learnlytics.sources.tables import SCHEMAS, Tables
 
 RAW_LOG_SCHEMA = T.StructType([*SCHEMAS["logstore"].fields, T.StructField("event_date", T.DateType())])
 
+#: Repeated log ids are marked in ``2**ID_WORD_BITS`` words of 64 bits.
+ID_WORD_BITS = 19
+#: Days that a task writes to at once.
+OPEN_DAYS = 40
+
 
 def raw_log(log: DataFrame) -> DataFrame:
     """The log with each id once and its UTC ``event_date``.
@@ -34,10 +39,35 @@ def raw_log(log: DataFrame) -> DataFrame:
             .dropDuplicates(["event_date", "id"]))
 
 
+def repeated_id_bits(log: DataFrame) -> DataFrame:
+    """A bit for each hash of an id that comes more than once, 64 to a row: at most ``2**ID_WORD_BITS`` rows for any log."""
+    repeated = log.groupBy("id").agg(F.count("*").alias("rows")).filter("rows > 1").select(F.xxhash64("id").alias("hash"))
+    return (repeated.groupBy(_id_word(F.col("hash")).alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, CAST(hash & 63 AS INT))")).alias("bits")))
+
+
+def _id_word(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - ID_WORD_BITS)
+
+
 def write_raw_log(log: DataFrame, path: str) -> None:
-    """Replaces the days present in ``log``."""
-    (raw_log(log).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
+    """Replaces the days present in ``log``.
+
+    Only rows whose id may come again are shuffled, to drop copies. All others are written by the tasks that read them, with a
+    file for each of their days; up to ``OPEN_DAYS`` files are open at once, so that whole rows need no sort.
+    """
+    marked = (log.withColumn("_hash", F.xxhash64("id")).withColumn("word", _id_word(F.col("_hash")))
+              .join(F.broadcast(repeated_id_bits(log)), "word", "left"))
+    again = F.coalesce(F.expr("getbit(bits, CAST(_hash & 63 AS INT))") == 1, F.lit(False))
+    once = marked.filter(~again).select(*log.columns).withColumn("event_date", utc_date("timecreated"))
+    rows = once.unionByName(raw_log(marked.filter(again).select(*log.columns)))
+    conf, setting = log.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, max(int(before), OPEN_DAYS))
+    try:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
+    finally:
+        conf.set(setting, before)
 
 
 def student_profile(account: DataFrame, role_assignment: DataFrame, context: DataFrame, log: DataFrame) -> DataFrame:

@@ -65,3 +65,16 @@ def test_raw_log_drops_copies_in_its_only_shuffle(spark, capsys):
     assert plan.count("Exchange") == 1 and "rangepartitioning" in plan
     assert sorted((r.id, r.event_date.isoformat()) for r in got.collect()) == [
         (0, "1970-01-01"), (1, "1970-01-02"), (2, "1970-01-01"), (3, "1970-01-02")]
+
+
+def test_only_rows_with_a_repeated_id_are_shuffled_whole(spark, monkeypatch):
+    # Ids 0 to 9 come twice, and id 5 also on another day.
+    log = spark.range(2000).selectExpr("id % 1990 AS id", "86400 * (id % 1990 % 3) AS timecreated", "'viewed' AS action")
+    log = log.union(spark.sql("SELECT 5L, 864000L, 'viewed'"))
+    shuffled = []
+    monkeypatch.setattr(pf, "raw_log", lambda rows, whole=pf.raw_log: shuffled.append(rows.count()) or whole(rows))
+    path = os.path.join(tempfile.mkdtemp(prefix="cp-raw-"), "log")
+    pf.write_raw_log(log, path)
+    got = spark.read.parquet(path)
+    assert 21 <= shuffled[0] < 100
+    assert got.count() == got.select("id", "event_date").distinct().count() == 1991
