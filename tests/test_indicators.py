@@ -62,3 +62,15 @@ def test_events_are_reduced_before_a_shuffle_and_copies_are_one_submission(spark
     got.explain()
     assert "hashpartitioning(id#" not in capsys.readouterr().out
     assert {r.userid: (r.cognitive, r.social) for r in got.collect()} == {1: (2, 2), 2: (5, 2)}
+
+
+def test_tasks_that_reduce_events_grow_in_number_with_the_log(spark, monkeypatch, capsys):
+    monkeypatch.setattr(ind, "LEVEL_ROWS", 2)
+    log = spark.sql("""SELECT id, 70 AS contextlevel, id % 3 AS contextinstanceid, id AS userid, 15L AS timecreated, 'r' AS crud, 'post' AS target,
+        'viewed' AS action, 'mod_forum' AS component FROM range(20)""")
+    modules = spark.sql("SELECT id, 5L AS course, 'forum' AS modname FROM range(3)")
+    ranges = spark.sql("SELECT 5L AS course_id, 0 AS range_index, 10L AS range_start, 20L AS range_end")
+    got = ind.module_levels(log, modules, ranges)
+    got.explain()
+    assert ", 11), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert {(r.userid, r.module_id) for r in got.collect()} == {(i, i % 3) for i in range(20)}
