stream_online_users: store active minutes, not window pairs

Symptom: On a log of 35 million rows the stream spilled 3160 MB to disk and one task held up to 2114 MB.
Evidence: Each event became five (window, user) rows before duplicates were dropped, and all of them were hashed, sorted for writing, stored, and hashed again to count.
Fix: Each batch stores the distinct minutes of a user, dealt to tasks by time range; window_pairs lays the windows over them on reading and leaves out pairs that the user's previous minute already gave.
Effect: at 1 GB of input CPU 1822 -> 494 s, shuffle 3.14 -> 0.60 GB, spill 1.25 -> 0.00 GB, read 4.97 -> 1.12 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 638 -> 277 MB; at 6 GB of input CPU 5870 -> 1618 s, shuffle 18.09 -> 3.44 GB, spill 19.70 -> 0.00 GB, read 25.30 -> 6.59 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 638 -> 545 MB; with hot keys, at 1 GB of input CPU 2424 -> 421 s, shuffle 3.15 -> 0.60 GB, spill 1.25 -> 0.00 GB, read 5.01 -> 1.12 GB, longest task 37 -> 10 s, peak JVM execution memory of a task 638 -> 277 MB.

@@ -2,9 +2,9 @@
 
 A window is ``[start, start + N minutes)`` with ``start`` on a whole UTC minute, sliding by one
 minute, so each event falls in N windows. Exact distinct counts are not available on a stream,
-so each micro-batch stores the distinct ``(window_start, userid)`` pairs it has not seen before,
-partitioned by the window's day; the count per window is a plain aggregate over the stored
-pairs. Copies of an event give the same pairs, so redelivery changes nothing, and late events
+so each micro-batch stores the distinct minutes in which a user was active, as far as it has not
+seen them before, partitioned by day. The windows are laid over the stored minutes when they are
+read. Copies of an event fall in the same minute, so redelivery changes nothing, and late events
 are kept whatever their delay.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlytics.config import new_run_dir
@@ -21,45 +21,62 @@ from learnlytics.sources.tables import table_path
 from learnlytics.streaming.common import path_exists, run_to_end, table_stream, write_batch
 
 
-def window_pairs(events: DataFrame, minutes: int = 5) -> DataFrame:
-    """Distinct ``(window_start, userid)`` pairs, window_start in epoch seconds."""
-    minute = F.floor(F.col("timecreated") / F.lit(60)).cast("long") * F.lit(60)
-    starts = F.sequence(minute - F.lit((minutes - 1) * 60), minute, F.lit(60).cast("long"))
-    return (events.select(F.explode(starts).alias("window_start"), "userid")
-            .distinct())
+def _minute() -> Column:
+    return F.floor(F.col("timecreated") / F.lit(60)).cast("long") * F.lit(60)
+
+
+def active_minutes(events: DataFrame) -> DataFrame:
+    """Distinct minutes with an event of a user; ``timecreated`` is the minute's start.
 
+    Ranges of time give each task few days to write. Rows of one minute and user meet in one range, so the
+    duplicates are dropped there, without a hash table of the whole input split before the shuffle.
+    """
+    return (events.filter(F.col("timecreated").isNotNull()).select(_minute().alias("timecreated"), "userid")
+            .repartitionByRange("timecreated", "userid").distinct())
 
-def online_batch(spark: SparkSession, batch: DataFrame, batch_id: int, pairs_path: str, minutes: int) -> None:
-    pairs = window_pairs(batch, minutes).withColumn("window_date", utc_date("window_start")).persist()
+
+def window_pairs(events: DataFrame, minutes: int = 5) -> DataFrame:
+    """Distinct ``(window_start, userid)`` pairs, window_start in epoch seconds.
+
+    A window that also holds the user's event before this one has its pair from there, so no pair comes twice.
+    """
+    before = F.lag("minute").over(Window.partitionBy("userid").orderBy("minute"))
+    active = (events.filter(F.col("timecreated").isNotNull()).select(_minute().alias("minute"), "userid")
+              .withColumn("before", before))
+    back = F.explode(F.sequence(F.lit(0), F.lit((minutes - 1) * 60), F.lit(60)))
+    return (active.select("userid", "minute", "before", back.alias("back"))
+            .select((F.col("minute") - F.col("back")).alias("window_start"), "userid", "before")
+            .filter(F.col("before").isNull() | (F.col("window_start") > F.col("before")))
+            .select("window_start", "userid"))
+
+
+def online_batch(spark: SparkSession, batch: DataFrame, batch_id: int, minutes_path: str) -> None:
+    active = active_minutes(batch).withColumn("event_date", utc_date("timecreated")).persist()
     try:
-        if path_exists(spark, pairs_path):
-            bounds = pairs.agg(F.min("window_date"), F.max("window_date")).first()
+        fresh = active
+        if path_exists(spark, minutes_path):
+            bounds = active.agg(F.min("event_date"), F.max("event_date")).first()
             if bounds[0] is not None:
-                stored = (spark.read.parquet(pairs_path)
-                          .filter(F.col("window_date").between(bounds[0], bounds[1]) & (F.col("batch_id") < batch_id))
-                          .select("window_start", "userid"))
-                fresh = pairs.join(stored, ["window_start", "userid"], "left_anti")
-            else:
-                fresh = pairs
-        else:
-            fresh = pairs
-        write_batch(fresh, pairs_path, batch_id, ["window_date"])
+                stored = (spark.read.parquet(minutes_path)
+                          .filter(F.col("event_date").between(bounds[0], bounds[1]) & (F.col("batch_id") < batch_id))
+                          .select("timecreated", "userid"))
+                fresh = active.join(stored, ["timecreated", "userid"], "left_anti")
+        write_batch(fresh, minutes_path, batch_id, ["event_date"])
     finally:
-        pairs.unpersist()
+        active.unpersist()
 
 
-def stream_online_users(spark: SparkSession, source: DataFrame, pairs_path: str, checkpoint: str,
+def stream_online_users(spark: SparkSession, source: DataFrame, minutes_path: str, checkpoint: str,
                         minutes: int = 5) -> None:
+    """Stores the active minutes of the stream. They serve windows of any length, so ``minutes`` does not change them."""
     rows = source.select("timecreated", "userid")
-    run_to_end(rows.writeStream.foreachBatch(lambda df, bid: online_batch(spark, df, bid, pairs_path, minutes)),
-               checkpoint)
+    run_to_end(rows.writeStream.foreachBatch(lambda df, bid: online_batch(spark, df, bid, minutes_path)), checkpoint)
 
 
-def online_counts(spark: SparkSession, pairs_path: str, minutes: int = 5) -> DataFrame:
+def online_counts(spark: SparkSession, minutes_path: str, minutes: int = 5) -> DataFrame:
     """One row per window holding an event: distinct users other than 0 (the not-logged-in user)."""
-    pairs = spark.read.parquet(pairs_path)
-    agg = pairs.groupBy("window_start").agg(F.count_distinct(F.when(F.col("userid") != 0, F.col("userid")))
-                                             .alias("online_users"))
+    pairs = window_pairs(spark.read.parquet(minutes_path), minutes)
+    agg = pairs.groupBy("window_start").agg(F.count_if(F.col("userid") != 0).alias("online_users"))
     return agg.select(F.timestamp_seconds("window_start").alias("window_start"),
                       F.timestamp_seconds(F.col("window_start") + F.lit(minutes * 60)).alias("window_end"),
                       F.col("online_users").cast("long").alias("online_users"))
@@ -67,10 +84,10 @@ def online_counts(spark: SparkSession, pairs_path: str, minutes: int = 5) -> Dat
 
 def stream_online_users_job(spark: SparkSession, root: str, minutes: int = 5) -> DataFrame:
     wd = new_run_dir(spark, "online-users")
-    pairs, ckpt = os.path.join(wd, "pairs"), os.path.join(wd, "checkpoint")
+    active, ckpt = os.path.join(wd, "active_minutes"), os.path.join(wd, "checkpoint")
     for _ in range(2):
-        stream_online_users(spark, table_stream(spark, table_path(root, "logstore")), pairs, ckpt, minutes)
-    return online_counts(spark, pairs, minutes)
+        stream_online_users(spark, table_stream(spark, table_path(root, "logstore")), active, ckpt, minutes)
+    return online_counts(spark, active, minutes)
 
 
 ONLINE_USERS_SQL = """

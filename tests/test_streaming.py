@@ -147,6 +147,25 @@ def test_online_users_matches_brute_force(spark):
     assert got == {s: len(u) for s, u in want.items()}
 
 
+def test_online_users_are_stored_by_minute_and_counted_in_windows_of_any_length(spark):
+    base, landing = _landing(spark)
+    unknown = [_row(5, T0 + 130, user=None), _row(6, None, user=7)]
+    rows = [_row(1, T0 + 10, user=5), _row(2, T0 + 50, user=5), _row(3, T0 + 130, user=5), _row(4, T0 + 130, user=0)] + unknown
+    _land(spark, landing, "p1", rows)
+    _land(spark, landing, "p2", rows)
+    stored = os.path.join(base, "minutes")
+    src = spark.readStream.schema(SCHEMAS["logstore"]).option("maxFilesPerTrigger", 1).parquet(landing)
+    online_users.stream_online_users(spark, src, stored, os.path.join(base, "ck"))
+    found = spark.read.parquet(stored)
+    assert found.filter("userid IS NOT NULL").count() == 3  # two minutes of user 5 and one of user 0, not one row for each window
+    for minutes in (1, 3, 5):
+        starts = {m - 60 * k for m in (T0, T0 + 120) for k in range(minutes)}
+        got = {int(r.window_start.timestamp()): r.online_users for r in online_users.online_counts(spark, stored, minutes).collect()}
+        assert got == dict.fromkeys(starts, 1)
+        pairs = online_users.window_pairs(spark.createDataFrame(rows, SCHEMAS["logstore"]), minutes)
+        assert pairs.count() == pairs.distinct().count() > 0
+
+
 def _bursts_brute(subs, window=3600):
     out = []
     for quiz in sorted({q for q, _ in subs}):
