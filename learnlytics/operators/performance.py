course_performance_etl: find repeated log ids by blocks

Symptom: On a log of 35 million rows the write of the raw log mart spilled 514 MB to disk, and one task held 520 MB.
Evidence: All of the spill came from the two stages that count rows per log id to find copies; each task kept a hash table entry for every id it read.
Fix: Ids are counted in blocks of 64 neighbours with bit aggregates, and only blocks with a repeated id are taken apart. Where an id comes three times or more, its whole block goes through the check for copies. Log ids spread far apart gain nothing.
Effect: at 1 GB of input CPU 1271 -> 941 s, shuffle 1.78 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 8.79 -> 8.79 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 336 -> 164 MB; at 6 GB of input CPU 5354 -> 4384 s, shuffle 13.73 -> 12.57 GB, spill 5.97 -> 3.31 GB, read 49.98 -> 49.98 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 739 -> 537 MB; with hot keys, at 1 GB of input CPU 1368 -> 1271 s, shuffle 1.71 -> 1.52 GB, spill 0.24 -> 0.24 GB, read 8.90 -> 8.90 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 336 -> 164 MB.

@@ -39,9 +39,26 @@ def raw_log(log: DataFrame) -> DataFrame:
             .dropDuplicates(["event_date", "id"]))
 
 
+def repeated_ids(log: DataFrame) -> DataFrame:
+    """Ids that come more than once, NULL included, counted in blocks of 64 neighbouring ids instead of one by one.
+
+    Of each block, ``any`` has a bit for every id and ``odd`` for those that come an odd number of times, so an id with a bit
+    in ``any`` alone is repeated. If the block has more rows than that explains, some id comes three times or more, and all
+    ids of the block are given.
+    """
+    bit = F.expr("shiftleft(1L, CAST(id & 63 AS INT))")
+    blocks = log.groupBy(F.shiftright("id", 6).alias("block")).agg(
+        F.count("*").alias("rows"), F.bit_or(bit).alias("any"), F.bit_xor(bit).alias("odd"))
+    twice = F.col("any").bitwiseXOR(F.col("odd"))
+    more = F.col("rows") > F.bit_count("odd") + 2 * F.bit_count(twice)
+    found = blocks.select("block", F.when(more, F.col("any")).otherwise(twice).alias("bits")).filter("bits IS NULL OR bits != 0")
+    return (found.select("block", "bits", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("place"))
+            .filter("bits IS NULL OR getbit(bits, place) = 1").select((F.col("block") * 64 + F.col("place")).alias("id")))
+
+
 def repeated_id_bits(log: DataFrame) -> DataFrame:
     """A bit for each hash of an id that comes more than once, 64 to a row: at most ``2**ID_WORD_BITS`` rows for any log."""
-    repeated = log.groupBy("id").agg(F.count("*").alias("rows")).filter("rows > 1").select(F.xxhash64("id").alias("hash"))
+    repeated = repeated_ids(log).select(F.xxhash64("id").alias("hash"))
     return (repeated.groupBy(_id_word(F.col("hash")).alias("word"))
             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(hash & 63 AS INT))")).alias("bits")))
 

@@ -78,3 +78,21 @@ def test_only_rows_with_a_repeated_id_are_shuffled_whole(spark, monkeypatch):
     got = spark.read.parquet(path)
     assert 21 <= shuffled[0] < 100
     assert got.count() == got.select("id", "event_date").distinct().count() == 1991
+
+
+def test_repeated_ids_are_found_without_a_row_for_each_id(spark, capsys):
+    ids = [*range(-200, 5000), 7, 8, 8, 9, 9, 9, -3, -200, None, None, 2**62, 2**62]
+    log = spark.createDataFrame([(i,) for i in ids], "id long")
+    found = {r.id for r in pf.repeated_ids(log).collect()}
+    assert found >= {7, 8, 9, -3, -200, None, 2**62}
+    assert found <= {None, -3, -200, 2**62, *range(64)}  # only the block with an id of three or more copies is given whole
+    assert not {r.id for r in pf.repeated_ids(spark.range(5000)).collect()}
+    pf.repeated_ids(log).explain()
+    assert "hashpartitioning(id" not in capsys.readouterr().out
+
+
+def test_raw_log_mart_keeps_one_row_of_copies_with_and_without_an_id(spark):
+    log = spark.createDataFrame([(i, 10, "viewed") for i in (1, 2, 2, 3, 3, 3, 4, None, None)], "id long, timecreated long, action string")
+    path = os.path.join(tempfile.mkdtemp(prefix="cp-raw-"), "log")
+    pf.write_raw_log(log, path)
+    assert sorted((r.id or 0) for r in spark.read.parquet(path).collect()) == [0, 1, 2, 3, 4]
